@@ -243,3 +243,161 @@ REPROJECTED_POINTS_SQL = f"""
 SELECT e, n, latitude, longitude
 FROM ({_reproject("SELECT DISTINCT e, n FROM analysis_results WHERE e IS NOT NULL AND n IS NOT NULL")}) r
 """
+
+
+# --- wide (city sheet) family ------------------------------------------------
+
+
+def _sheet_layout():
+    from coastharm.schemas import CITY_SHEET_HEADERS, city_sheet_columns
+
+    return list(zip(city_sheet_columns(), CITY_SHEET_HEADERS))
+
+
+def _q(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+_LAYOUT = _sheet_layout()
+_NAMES = [c for c, _ in _LAYOUT]
+_AFTER_FAT = _NAMES[_NAMES.index("fetthalt_muskel") + 1 :]
+_MEASURES = (
+    _NAMES[_NAMES.index("pcb28_ug_kg_vv_muskel") : _NAMES.index("pbde209_ug_kg_vv_muskel") + 1]
+    + _NAMES[_NAMES.index("pcb_28_ng_g_lipid_muskel") : _NAMES.index("pbde_209_ng_g_lipid_muskel") + 1]
+    + ["hbcd_ng_g_lipid_muskel", "hbcd_ug_kg_vv_muskel"]
+    + _NAMES[_NAMES.index("pfos_mb_ug_kg_vv_muskel") : _NAMES.index("kvicksilver_mb_ug_kg_vv_muskel") + 1]
+)
+_MEASURES = [c for c in _MEASURES if not c.startswith("summapcb")]
+_HEADER_OF = dict(_LAYOUT)
+
+_UNITS_RE = "(mg/kg|µg/kg|ug/kg|ng/g|pg/g|ng/kg)"
+
+HEADERS_VALUES = "(VALUES " + ", ".join(f"({_q(c)}, {_q(_HEADER_OF[c])})" for c in _AFTER_FAT) + ") AS h(column_name, header)"
+
+MEASURE_HEADERS_VALUES = "(VALUES " + ", ".join(f"({_q(c)}, {_q(_HEADER_OF[c])})" for c in _MEASURES) + ") AS h(column_name, header)"
+
+_NARROW_COLS = ["lokal", "art", "poolat_prov_ja_nej"] + [
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+    for c in ["ar", "antal_fiskar_i_poolat_prov", "fetthalt_muskel"] + _MEASURES
+]
+
+NARROWED_SHEET_SQL = f"""
+SELECT {', '.join(_NARROW_COLS)},
+       lokal || '_' || coalesce(CAST(CAST(trunc(CASE WHEN isnan(ar) THEN NULL ELSE ar END) AS BIGINT) AS VARCHAR), 'NA') AS specimen_ID
+FROM fish_sheet WHERE lokal IN ('Lilla Värtan', 'Strömmen', 'Brunnsviken')
+"""
+
+PRUNE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT {_q(c)} AS column_name, coalesce(bool_or({c} >= 0), false) AS kept FROM ({NARROWED_SHEET_SQL}) n"
+    for c in _MEASURES
+)
+
+DECODED_HEADERS_SQL = f"""
+WITH t AS (SELECT header, string_split_regex(trim(header), '\\s+') AS tok FROM {HEADERS_VALUES}),
+u AS (SELECT header, tok, CASE WHEN len(tok) >= 3 THEN tok[-3] END AS t3 FROM t)
+SELECT header,
+       CASE WHEN regexp_full_match(t3, '{_UNITS_RE}')
+            THEN trim(regexp_replace(header, '\\s+{_UNITS_RE}\\s+\\S+\\s+\\S+$', ''))
+            ELSE header END AS analyte,
+       nullif(regexp_extract(t3, '{_UNITS_RE}$'), '') AS unit,
+       CASE WHEN len(tok) >= 2 THEN tok[-2] END AS basis,
+       tok[-1] AS tissue
+FROM u
+"""
+
+HEADER_MAP_SQL = f"""
+WITH t AS (SELECT header, string_split_regex(trim(header), '\\s+') AS tok FROM {MEASURE_HEADERS_VALUES}),
+u AS (SELECT header, tok, CASE WHEN len(tok) >= 3 THEN tok[-3] END AS t3 FROM t),
+d AS (
+  SELECT header,
+         CASE WHEN regexp_full_match(t3, '{_UNITS_RE}')
+              THEN trim(regexp_replace(header, '\\s+{_UNITS_RE}\\s+\\S+\\s+\\S+$', '')) ELSE header END AS analyte,
+         nullif(regexp_extract(t3, '{_UNITS_RE}$'), '') AS unit,
+         CASE WHEN len(tok) >= 2 THEN tok[-2] END AS basis, tok[-1] AS tissue
+  FROM u
+), c AS (
+  SELECT header,
+         regexp_replace(regexp_replace(
+           CASE WHEN upper(regexp_replace(CASE analyte WHEN 'Kvicksilver (MB)' THEN 'Hg' WHEN 'PFOS (MB)' THEN 'PFOS' ELSE analyte END, '[ *\\-]', '', 'g')) = 'HG'
+                THEN 'Hg'
+                ELSE upper(regexp_replace(CASE analyte WHEN 'Kvicksilver (MB)' THEN 'Hg' WHEN 'PFOS (MB)' THEN 'PFOS' ELSE analyte END, '[ *\\-]', '', 'g')) END,
+           '^PCB([0-9])', 'CB\\1'), '^PBDE([0-9])', 'BDE\\1') AS contaminant,
+         CASE WHEN unit IN ('µg/kg', 'ng/g') AND basis = 'vv' THEN 'ng.g-1.ww-1'
+              WHEN unit IN ('µg/kg', 'ng/g') AND basis = 'lipid' THEN 'ng.g-1.lw-1' END AS unit,
+         CASE tissue WHEN 'lever' THEN 'Liver' WHEN 'muskel' THEN 'Muscle' END AS organ
+  FROM d
+)
+SELECT c.header, c.contaminant, c.unit, c.organ, l.substance_group, l.UNIK_PARAMETERKOD AS contaminant_code_SGU, l.CAS_number
+FROM c LEFT JOIN substance_lookup l ON l.contaminant = c.contaminant
+"""
+
+MELTED_SQL = f"""
+WITH n AS ({NARROWED_SHEET_SQL}),
+p AS ({PRUNE_REPORT_SQL}),
+m AS (UNPIVOT n ON {', '.join(_MEASURES)} INTO NAME column_name VALUE cell)
+SELECT m.specimen_ID, m.lokal AS station_name, CAST(trunc(m.ar) AS INTEGER) AS year,
+       CAST(trunc(m.antal_fiskar_i_poolat_prov) AS INTEGER) AS number_individuals,
+       m.fetthalt_muskel AS fat_percentage, h.header, abs(m.cell) AS value, m.cell <= 0 AS is_censored
+FROM m JOIN p ON p.column_name = m.column_name AND p.kept
+JOIN {MEASURE_HEADERS_VALUES} ON h.column_name = m.column_name
+"""
+
+SIGN_CENSORING_SQL = f"""
+SELECT DISTINCT v AS source_value, abs(v) AS value, v <= 0 AS is_censored
+FROM (UNPIVOT (SELECT {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in _AFTER_FAT)} FROM fish_sheet)
+      ON {', '.join(_AFTER_FAT)} INTO NAME k VALUE v) u
+WHERE v IS NOT NULL AND NOT isnan(v)
+"""
+
+_PAIRED = f"SELECT m.*, hm.contaminant, hm.unit, hm.organ, hm.substance_group, hm.contaminant_code_SGU, hm.CAS_number FROM ({MELTED_SQL}) m LEFT JOIN ({HEADER_MAP_SQL}) hm ON hm.header = m.header"
+
+_PERCH = "SELECT contaminant, CAST(perch AS DOUBLE) AS TC FROM tissue_factors WHERE perch IS NOT NULL"
+
+WIDE_TISSUE_CONVERSION_SQL = f"""
+WITH j AS (SELECT p.*, f.TC FROM ({_PAIRED}) p LEFT JOIN ({_PERCH}) f ON f.contaminant = p.contaminant
+           WHERE p.substance_group = 'PFAS')
+SELECT specimen_ID, header, contaminant, CASE WHEN organ = 'Muscle' THEN 'Liver' ELSE organ END AS organ,
+       CASE WHEN organ = 'Muscle' THEN value * TC ELSE value END AS value, is_censored
+FROM j WHERE (CASE WHEN organ = 'Muscle' THEN value * TC ELSE value END) IS NOT NULL
+"""
+
+LIPID_NORMALISED_SQL = f"""
+WITH j AS (SELECT * FROM ({_PAIRED}) p WHERE substance_group IN ('BFRs', 'PCBs') AND unit IN ('ng.g-1.ww-1', 'ng.g-1.lw-1'))
+SELECT specimen_ID, header, contaminant, 'ng.g-1.lw-1' AS unit,
+       CASE WHEN unit = 'ng.g-1.ww-1' THEN value / (fat_percentage / 100) ELSE value END AS value, is_censored
+FROM j WHERE unit = 'ng.g-1.lw-1' OR (fat_percentage IS NOT NULL AND fat_percentage <> 0)
+"""
+
+UNMATCHED_WIDE_ANALYTES_SQL = f"""
+WITH n AS ({NARROWED_SHEET_SQL}),
+cells AS ({' UNION ALL '.join(f"SELECT {_q(_HEADER_OF[c])} AS header, count({c}) AS cells FROM n" for c in _MEASURES)})
+SELECT hm.header, hm.contaminant, CAST(cells.cells AS BIGINT) AS cells
+FROM ({HEADER_MAP_SQL}) hm LEFT JOIN cells ON cells.header = hm.header
+WHERE hm.substance_group IS NULL
+"""
+
+HARMONIZED_WIDE_SQL = f"""
+WITH j AS (SELECT p.*, f.TC FROM ({_PAIRED}) p LEFT JOIN ({_PERCH}) f ON f.contaminant = p.contaminant),
+c AS (
+  SELECT *, CASE WHEN substance_group = 'PFAS' AND organ = 'Muscle' THEN value * TC ELSE value END AS v1,
+         CASE WHEN substance_group = 'PFAS' AND organ = 'Muscle' THEN 'Liver' ELSE organ END AS organ1
+  FROM j
+), l AS (
+  SELECT *,
+         CASE WHEN substance_group IN ('BFRs', 'PCBs') AND unit = 'ng.g-1.ww-1'
+              THEN (CASE WHEN fat_percentage <> 0 THEN v1 / (fat_percentage / 100) END) ELSE v1 END AS v2,
+         CASE WHEN substance_group IN ('BFRs', 'PCBs') AND unit = 'ng.g-1.ww-1' THEN 'ng.g-1.lw-1' ELSE unit END AS unit2
+  FROM c
+)
+SELECT specimen_ID, CAST(NULL AS VARCHAR) AS sample_ID, year, CAST(NULL AS VARCHAR) AS month, CAST(NULL AS VARCHAR) AS day,
+       CAST(NULL AS DATE) AS date, CAST(NULL AS VARCHAR) AS season, station_name, CAST(NULL AS VARCHAR) AS station_code_SGU,
+       CAST(NULL AS DOUBLE) AS latitude, CAST(NULL AS DOUBLE) AS longitude, CAST(NULL AS VARCHAR) AS laboratory,
+       'Fish' AS class, CAST(NULL AS VARCHAR) AS species, 'Perch' AS species_EN, CAST(NULL AS VARCHAR) AS sex,
+       organ1 AS organ, number_individuals, contaminant, substance_group, contaminant_code_SGU, CAS_number,
+       v2 AS value, unit2 AS unit, CAST(NULL AS DOUBLE) AS uncertainty, CAST(NULL AS VARCHAR) AS LOQ_LOD, is_censored,
+       fat_percentage, CAST(NULL AS DOUBLE) AS dry_weight_percentage, CAST(NULL AS VARCHAR) AS analysinstrument,
+       CAST(NULL AS VARCHAR) AS analysmetod
+FROM l WHERE substance_group IS NOT NULL AND v2 IS NOT NULL
+"""
+
+COMBINED_SOURCES_SQL = f"SELECT * FROM ({HARMONIZED_LONG_SQL}) a UNION ALL SELECT * FROM ({HARMONIZED_WIDE_SQL}) b"
