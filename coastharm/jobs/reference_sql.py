@@ -401,3 +401,255 @@ FROM l WHERE substance_group IS NOT NULL AND v2 IS NOT NULL
 """
 
 COMBINED_SOURCES_SQL = f"SELECT * FROM ({HARMONIZED_LONG_SQL}) a UNION ALL SELECT * FROM ({HARMONIZED_WIDE_SQL}) b"
+
+
+# --- reports and statistics ------------------------------------------------
+
+_CONTAMINANT_ROWS = f"SELECT * FROM ({STAGED}) s WHERE substance_group <> 'Biological'"
+
+_UNIT_ROWS = f"SELECT * FROM (SELECT s.*, {UNIT_CASE} AS unit FROM ({_CONTAMINANT_ROWS}) s) u WHERE unit IS NOT NULL"
+
+STATION_YEAR_SUMMARY_SQL = f"""
+SELECT station_code_SGU, year, substance_group, count(*) AS rows, count(DISTINCT specimen_ID) AS specimens,
+       count(*) FILTER (WHERE matvstd IN ('q', 'b', 'Ja')) AS censored, count(DISTINCT contaminant) AS contaminants
+FROM ({_CONTAMINANT_ROWS}) s GROUP BY station_code_SGU, year, substance_group
+"""
+
+CENSORING_RATE_SQL = f"""
+SELECT contaminant_code_SGU, contaminant, count(*) AS rows,
+       count(*) FILTER (WHERE matvstd IN ('q', 'b', 'Ja')) AS censored,
+       (count(*) FILTER (WHERE matvstd IN ('q', 'b', 'Ja')))::DOUBLE / count(*) AS censored_share
+FROM ({_CONTAMINANT_ROWS}) s GROUP BY contaminant_code_SGU, contaminant
+"""
+
+SPECIMEN_SUMMARY_SQL = f"""
+SELECT specimen_ID, count(*) AS rows,
+       coalesce(list_sort(list(DISTINCT organ) FILTER (WHERE organ IS NOT NULL)), []) AS organs,
+       count(DISTINCT contaminant) AS contaminants, min(date) AS first_date, max(date) AS last_date
+FROM ({STAGED}) s WHERE specimen_ID IS NOT NULL GROUP BY specimen_ID
+"""
+
+VALIDATION_SQL = """
+WITH codes AS (SELECT DISTINCT UNIK_PARAMETERKOD AS code FROM substance_lookup WHERE UNIK_PARAMETERKOD IS NOT NULL),
+r AS (
+  SELECT a.feature_id, a.fetched_at, list_sort(list_filter([
+    CASE WHEN NOT coalesce(regexp_matches(substr(provtagningsdatum, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              AND try_strptime(substr(provtagningsdatum, 1, 10), '%Y-%m-%d') IS NOT NULL, false) THEN 'bad_date' END,
+    CASE WHEN e IS NULL OR n IS NULL THEN 'missing_position' END,
+    CASE WHEN provkodoriginal IS NULL THEN 'missing_specimen' END,
+    CASE WHEN matvardetal IS NULL OR isnan(matvardetal) THEN 'missing_value' END,
+    CASE WHEN matvardetal < 0 THEN 'negative_value' END,
+    CASE WHEN c.code IS NULL THEN 'unknown_code' END,
+    CASE WHEN matvstd IS NOT NULL AND matvstd NOT IN ('q', 'b', 'Ja') THEN 'unknown_flag' END,
+    CASE WHEN enhet IS NULL OR enhet NOT IN ('%', 'ug.g-1.tv-1', 'mg.kg-1.tv-1', 'ng.g-1.vv-1', 'ug.kg-1.vv-1',
+         'mg.kg-1.vv-1', 'mg.kg-1.lv-1', 'ug.g-1.lv-1', 'ng.g-1.lv-1', 'ng.g-1.tv-1', 'pg.g-1.lv-1', 'pg.g-1.vv-1')
+         THEN 'unknown_unit' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM analysis_results a LEFT JOIN codes c ON c.code = a.ntlkemiparameterid
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+UNMATCHED_CODES_SQL = f"""
+SELECT ntlkemiparameterid, count(*) AS rows, count(DISTINCT provkodoriginal) AS specimens,
+       CAST(min(year(d)) AS INTEGER) AS first_year, CAST(max(year(d)) AS INTEGER) AS last_year
+FROM (SELECT *, {SAMPLING_DATE} AS d FROM analysis_results) a
+WHERE ntlkemiparameterid IS NULL OR ntlkemiparameterid NOT IN
+      (SELECT UNIK_PARAMETERKOD FROM substance_lookup WHERE UNIK_PARAMETERKOD IS NOT NULL)
+GROUP BY ntlkemiparameterid
+"""
+
+DUPLICATE_FEATURES_SQL = """
+WITH v AS (SELECT *, count(*) AS copies FROM analysis_results GROUP BY ALL)
+SELECT feature_id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS versions, min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at,
+       count(DISTINCT matvardetal) + max(CASE WHEN matvardetal IS NULL THEN 1 ELSE 0 END) > 1 AS value_changed
+FROM v GROUP BY feature_id HAVING sum(copies) > 1
+"""
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM analysis_results"
+
+LATEST_FEATURES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY feature_id ORDER BY fetched_at DESC) AS rn FROM analysis_results) t
+WHERE rn = 1
+"""
+
+LOOKUP_INTEGRITY_SQL = """
+SELECT UNIK_PARAMETERKOD, contaminant,
+       coalesce(regexp_matches(contaminant, '^[\\s\\p{Z}]|[\\s\\p{Z}]$'), false) AS name_padded,
+       coalesce(count(*) OVER (PARTITION BY contaminant) > 1 AND contaminant IS NOT NULL, false) AS name_repeated,
+       CAS_number IS NULL OR CAS_number = '' OR CAS_number = '-' AS cas_missing,
+       coalesce(contains(CAS_number, ';'), false) AS cas_multiple,
+       coalesce(regexp_full_match(CAS_number, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), false) AS cas_date_like
+FROM substance_lookup
+"""
+
+STATION_NAME_CONFLICTS_SQL = """
+WITH g AS (
+  SELECT provplatsnamn, count(DISTINCT nationellt_provplatsid) AS station_ids,
+         count(DISTINCT CASE WHEN e IS NOT NULL AND n IS NOT NULL THEN struct_pack(e := e, n := n) END) AS positions,
+         sqrt(pow(max(e) FILTER (WHERE e IS NOT NULL AND n IS NOT NULL) - min(e) FILTER (WHERE e IS NOT NULL AND n IS NOT NULL), 2)
+            + pow(max(n) FILTER (WHERE e IS NOT NULL AND n IS NOT NULL) - min(n) FILTER (WHERE e IS NOT NULL AND n IS NOT NULL), 2)) AS spread_m
+  FROM analysis_results WHERE provplatsnamn IS NOT NULL GROUP BY provplatsnamn
+)
+SELECT * FROM g WHERE station_ids > 1 OR spread_m > 1000
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH t AS (SELECT min(fetched_at) AS t0 FROM analysis_results)
+SELECT CAST(year({SAMPLING_DATE}) AS INTEGER) AS sampling_year, count(*) AS rows,
+       count(*) FILTER (WHERE fetched_at > t.t0 + INTERVAL 28 DAY) AS late_rows,
+       (count(*) FILTER (WHERE fetched_at > t.t0 + INTERVAL 28 DAY))::DOUBLE / count(*) AS late_share,
+       max(fetched_at) AS last_fetched_at
+FROM analysis_results, t GROUP BY 1
+"""
+
+ANNUAL_MEDIANS_SQL = f"""
+SELECT station_code_SGU, contaminant, organ, unit, year, count(*) AS n, median(value) AS median_value
+FROM ({_UNIT_ROWS}) u GROUP BY station_code_SGU, contaminant, organ, unit, year
+"""
+
+_SERIES = f"""
+WITH am AS ({ANNUAL_MEDIANS_SQL}),
+s AS (SELECT station_code_SGU, contaminant, organ, unit, count(*) AS n_years, min(year) AS first_year, max(year) AS last_year
+      FROM am GROUP BY ALL HAVING count(*) >= 5),
+p AS (SELECT i.station_code_SGU, i.contaminant, i.organ, i.unit, (j.median_value - i.median_value) / (j.year - i.year) AS slope,
+             sign(j.median_value - i.median_value) AS sgn
+      FROM am i JOIN am j ON i.station_code_SGU IS NOT DISTINCT FROM j.station_code_SGU AND i.contaminant = j.contaminant
+           AND i.organ IS NOT DISTINCT FROM j.organ AND i.unit = j.unit AND i.year < j.year)
+"""
+
+THEIL_SEN_SQL = _SERIES + """
+SELECT s.station_code_SGU, s.contaminant, s.organ, s.unit, CAST(s.n_years AS INTEGER) AS n_years,
+       s.first_year, s.last_year, median(p.slope) AS slope
+FROM s JOIN p ON s.station_code_SGU IS NOT DISTINCT FROM p.station_code_SGU AND s.contaminant = p.contaminant
+     AND s.organ IS NOT DISTINCT FROM p.organ AND s.unit = p.unit
+GROUP BY s.station_code_SGU, s.contaminant, s.organ, s.unit, s.n_years, s.first_year, s.last_year
+"""
+
+MANN_KENDALL_SQL = _SERIES + """
+SELECT s.station_code_SGU, s.contaminant, s.organ, s.unit, CAST(s.n_years AS INTEGER) AS n_years,
+       CAST(sum(p.sgn) AS BIGINT) AS s, sum(p.sgn) / (s.n_years * (s.n_years - 1) / 2) AS tau
+FROM s JOIN p ON s.station_code_SGU IS NOT DISTINCT FROM p.station_code_SGU AND s.contaminant = p.contaminant
+     AND s.organ IS NOT DISTINCT FROM p.organ AND s.unit = p.unit
+GROUP BY s.station_code_SGU, s.contaminant, s.organ, s.unit, s.n_years
+"""
+
+OUTLIERS_SQL = f"""
+WITH r AS (SELECT *, ln(value) AS x FROM ({_UNIT_ROWS}) u WHERE value > 0),
+m AS (SELECT contaminant, unit, organ, median(x) AS med FROM r GROUP BY ALL),
+d AS (SELECT r.*, m.med, abs(r.x - m.med) AS dev FROM r JOIN m ON r.contaminant = m.contaminant AND r.unit = m.unit
+      AND r.organ IS NOT DISTINCT FROM m.organ),
+mad AS (SELECT contaminant, unit, organ, median(dev) AS mad FROM d GROUP BY ALL)
+SELECT d.specimen_ID, d.contaminant, d.unit, d.organ, d.value, (d.x - d.med) / (1.4826 * mad.mad) AS z
+FROM d JOIN mad ON d.contaminant = mad.contaminant AND d.unit = mad.unit AND d.organ IS NOT DISTINCT FROM mad.organ
+WHERE mad.mad > 0 AND abs((d.x - d.med) / (1.4826 * mad.mad)) > 3.5
+"""
+
+PAIRED_RATIOS_SQL = f"""
+WITH r AS (
+  SELECT s.*, {UNIT_CASE} AS unit, CASE s.art WHEN 'Abborre' THEN 'perch' WHEN 'Tanglake' THEN 'eelpout' END AS species_EN
+  FROM ({STAGED}) s
+  WHERE substance_group = 'PFAS' AND matvstd IS NULL AND value > 0 AND specimen_ID IS NOT NULL
+), g AS (
+  SELECT specimen_ID, species_EN, contaminant, unit, avg(value) FILTER (WHERE organ = 'MUSKEL') AS muscle,
+         avg(value) FILTER (WHERE organ = 'LEVER') AS liver
+  FROM r WHERE unit IS NOT NULL GROUP BY ALL
+)
+SELECT *, liver / muscle AS ratio FROM g WHERE muscle IS NOT NULL AND liver IS NOT NULL
+"""
+
+TISSUE_FACTORS_SQL = f"""
+WITH p AS ({PAIRED_RATIOS_SQL}),
+e AS (SELECT species_EN, contaminant, count(*) AS n_pairs, exp(avg(ln(ratio))) AS factor FROM p GROUP BY ALL HAVING count(*) >= 3),
+g AS (SELECT species_EN, contaminant, avg(TC) AS given_factor FROM ({FACTORS_LONG}) f GROUP BY ALL)
+SELECT e.species_EN, e.contaminant, e.n_pairs, e.factor, g.given_factor
+FROM e LEFT JOIN g ON g.species_EN = e.species_EN AND g.contaminant = e.contaminant
+"""
+
+TISSUE_REGRESSION_SQL = f"""
+WITH p AS (SELECT species_EN, contaminant, ln(muscle) AS x, ln(liver) AS y FROM ({PAIRED_RATIOS_SQL}) q),
+a AS (SELECT species_EN, contaminant, count(*) AS n_pairs, covar_pop(y, x) AS cxy, var_pop(x) AS vx, var_pop(y) AS vy,
+             avg(x) AS mx, avg(y) AS my, min(x) = max(x) AS flat_x, min(y) = max(y) AS flat_y
+      FROM p GROUP BY ALL HAVING count(*) >= 5)
+SELECT species_EN, contaminant, n_pairs, CASE WHEN NOT flat_x THEN cxy / vx END AS slope,
+       my - (CASE WHEN NOT flat_x THEN cxy / vx END) * mx AS intercept,
+       CASE WHEN NOT flat_x AND NOT flat_y THEN cxy * cxy / (vx * vy) END AS r2
+FROM a
+"""
+
+LINKAGE_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT '0' || provkodoriginal AS a, '1' || rapportkodlabb AS b FROM analysis_results
+  WHERE provkodoriginal IS NOT NULL AND rapportkodlabb IS NOT NULL
+), d AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+walk(node, label) AS (
+  SELECT DISTINCT a, a FROM d
+  UNION
+  SELECT d.b, w.label FROM walk w JOIN d ON d.a = w.node
+), comp AS (SELECT node, min(label) AS component FROM walk GROUP BY node),
+sizes AS (SELECT component, count(*) FILTER (WHERE node LIKE '0%') AS specimens,
+                 count(*) FILTER (WHERE node LIKE '1%') AS samples FROM comp GROUP BY component)
+SELECT substr(c.node, 2) AS provkodoriginal, substr(c.component, 2) AS component, s.specimens, s.samples
+FROM comp c JOIN sizes s ON s.component = c.component WHERE c.node LIKE '0%'
+"""
+
+
+# --- pages ------------------------------------------------------------------
+
+_GOOD_PAGE = (
+    "http_status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT' "
+    "AND coalesce(json_type(body, '$.features') = 'ARRAY', false)"
+)
+
+_PROPS = [
+    ("provkodoriginal", "VARCHAR"), ("provtagningsdatum", "VARCHAR"), ("nationellt_provplatsid", "VARCHAR"),
+    ("provplatsnamn", "VARCHAR"), ("provplatstyp", "VARCHAR"), ("provplatsmiljo", "VARCHAR"), ("media", "VARCHAR"),
+    ("provtagningssyfte", "VARCHAR"), ("art", "VARCHAR"), ("organ", "VARCHAR"), ("kon", "VARCHAR"),
+    ("antal", "INTEGER"), ("rapportkodlabb", "VARCHAR"), ("ntlkemiparameterid", "VARCHAR"),
+    ("matvardetal", "DOUBLE"), ("enhet", "VARCHAR"), ("matvstd", "VARCHAR"), ("matosakerhet", "DOUBLE"),
+    ("analysinstrument", "VARCHAR"), ("analysmetod", "VARCHAR"), ("e", "DOUBLE"), ("n", "DOUBLE"),
+]
+
+LANDED_FEATURES_SQL = f"""
+WITH g AS (SELECT page_id, body FROM result_pages WHERE {_GOOD_PAGE}),
+f AS (SELECT page_id, unnest(json_extract(body, '$.features[*]')) AS feat FROM g)
+SELECT page_id,
+       TRY_CAST(regexp_extract(feat ->> '$.id', '\\.([+-]?[0-9]+)$', 1) AS BIGINT) AS feature_id,
+       {', '.join(f"CAST(feat -> '$.properties' ->> '$.{n}' AS {t}) AS {n}" for n, t in _PROPS)}
+FROM f
+"""
+
+PAGE_CHECKS_SQL = f"""
+SELECT page_id, run_id, start_index, http_status, ({_GOOD_PAGE}) AS parsed,
+       CASE WHEN {_GOOD_PAGE} THEN CAST(json_array_length(body, '$.features') AS INTEGER) END AS features,
+       CASE WHEN ({_GOOD_PAGE}) AND json_extract(body, '$.numberReturned') IS NOT NULL
+                 AND json_type(body, '$.numberReturned') <> 'NULL'
+            THEN CAST(json_extract(body, '$.numberReturned') AS BIGINT) = json_array_length(body, '$.features') END AS count_consistent,
+       CASE WHEN {_GOOD_PAGE} THEN json_array_length(body, '$.features') < page_limit END AS short_page
+FROM result_pages
+"""
+
+FETCH_PROGRESS_SQL = f"""
+WITH lim AS (SELECT run_id, max(page_limit) AS L FROM result_pages GROUP BY run_id),
+good AS (SELECT r.run_id, r.start_index, r.requested_at, r.page_id, json_array_length(r.body, '$.features') AS size
+         FROM result_pages r WHERE {_GOOD_PAGE}),
+latest AS (SELECT run_id, start_index, arg_max(size, (requested_at, page_id)) AS size, min(size) AS min_size
+           FROM good GROUP BY run_id, start_index),
+grid AS (SELECT l.run_id, l.start_index FROM latest l JOIN lim USING (run_id) WHERE l.start_index % lim.L = 0),
+cand AS (SELECT g.run_id, g.start_index + lim.L AS c FROM grid g JOIN lim USING (run_id) UNION SELECT run_id, 0 FROM lim),
+gap AS (SELECT run_id, min(c) AS first_gap FROM cand WHERE (run_id, c) NOT IN (SELECT (run_id, start_index) FROM grid) GROUP BY run_id),
+sh AS (SELECT l.run_id, min(l.start_index) AS first_short FROM latest l JOIN lim USING (run_id) WHERE l.min_size < lim.L GROUP BY l.run_id),
+agg AS (SELECT run_id, count(*) AS offsets, sum(size) AS features FROM latest GROUP BY run_id)
+SELECT lim.run_id, CAST(coalesce(agg.offsets, 0) AS BIGINT) AS offsets, CAST(coalesce(agg.features, 0) AS BIGINT) AS features,
+       coalesce(sh.first_short < gap.first_gap, false) AS complete,
+       CASE WHEN NOT coalesce(sh.first_short < gap.first_gap, false) THEN CAST(coalesce(gap.first_gap, 0) AS BIGINT) END AS next_start_index
+FROM lim LEFT JOIN agg USING (run_id) LEFT JOIN gap USING (run_id) LEFT JOIN sh USING (run_id)
+"""
+
+MERGED_SOURCES_SQL = f"""
+SELECT feature_id, fetched_at, CAST(NULL AS BIGINT) AS page_id, {', '.join(n for n, _ in _PROPS)} FROM analysis_results
+UNION ALL
+SELECT feature_id, CAST(NULL AS TIMESTAMPTZ) AS fetched_at, page_id, {', '.join(n for n, _ in _PROPS)}
+FROM ({LANDED_FEATURES_SQL}) l
+"""
