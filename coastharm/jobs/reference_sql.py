@@ -653,3 +653,12 @@ UNION ALL
 SELECT feature_id, CAST(NULL AS TIMESTAMPTZ) AS fetched_at, page_id, {', '.join(n for n, _ in _PROPS)}
 FROM ({LANDED_FEATURES_SQL}) l
 """
+
+# The lookup read back from CSV equals the table, with empty text as NULL.
+LOOKUP_ROWS_SQL = """
+SELECT nullif(contaminant, '') AS contaminant, nullif(substance_group, '') AS substance_group,
+       nullif(contaminant_full_name, '') AS contaminant_full_name, nullif(contaminant_alt_name, '') AS contaminant_alt_name,
+       nullif(CAS_number, '') AS CAS_number, nullif(UNIK_PARAMETERKOD, '') AS UNIK_PARAMETERKOD,
+       nullif(SGU_Label, '') AS SGU_Label, nullif(NRM_PARAMETERKOD, '') AS NRM_PARAMETERKOD
+FROM substance_lookup
+"""
