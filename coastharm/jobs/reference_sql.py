@@ -662,3 +662,9 @@ SELECT nullif(contaminant, '') AS contaminant, nullif(substance_group, '') AS su
        nullif(SGU_Label, '') AS SGU_Label, nullif(NRM_PARAMETERKOD, '') AS NRM_PARAMETERKOD
 FROM substance_lookup
 """
+
+FETCH_COUNTS_SQL = f"""
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day, CAST(year({SAMPLING_DATE}) AS INTEGER) AS sampling_year,
+       count(*) AS rows
+FROM analysis_results GROUP BY ALL
+"""
