@@ -77,3 +77,14 @@ def assert_same(df, folder: str, sql: str, check_columns: bool = True) -> int:
             f"only in spark: {only_a}\nonly in duckdb: {only_b}"
         )
     return sum(a.values())
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of a DataFrame as text."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
