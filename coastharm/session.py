@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import threading
 import uuid
 import zipfile
@@ -10,6 +11,7 @@ import zipfile
 from pyspark.sql import SparkSession
 
 _SHIPPED_LOCK = threading.Lock()
+_ROOT_LOCK = threading.Lock()
 _SHIPPED: set[str] = set()
 
 
@@ -55,11 +57,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write intermediate tables, exports and streaming checkpoints below
     it, so that every executor sees the same files.  The setting is read from
-    the session and never invented here.
+    the session; only a local-mode session without one gets a fresh folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session (tests, notebooks) may leave the setting
+        # unset; there every task shares the local disk, so a fresh folder of
+        # this run serves.  Cluster sessions must name a shared folder.
+        with _ROOT_LOCK:
+            root = spark.sparkContext.getCheckpointDir()
+            if not root:
+                root = tempfile.mkdtemp(prefix="coastharm-checkpoints-")
+                spark.sparkContext.setCheckpointDir(root)
+                root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
