@@ -1,11 +1,15 @@
 """Robust statistics: exact group medians, trend tests, outliers, quantiles.
 
-Exact medians avoid collecting a group's values into one buffer.  Values
-are first counted per (group, value), which aggregates map-side and
-collapses repeats (censored results repeat their detection limit many
-times), then a running count over each group's sorted distinct values finds
-the middle ranks.  The window sorts with spilling, so a hot group costs
-sort time, not memory.
+Exact medians never gather a group's values in one task.  Values are first
+counted per (group, value), which aggregates map-side and collapses repeats
+(censored results repeat their detection limit many times).  The counted
+values are then range-partitioned on (group, value), so a hot group spans
+many partitions in value order, and written once under the checkpoint
+folder with each row's partition id, so the ids stay fixed for the passes
+that follow.  Ranks come from a running count
+inside each (group, partition) block plus the totals of the group's earlier
+blocks; a group has at most one block per partition, so every window is
+bounded by the partition size.
 """
 
 from __future__ import annotations
@@ -15,24 +19,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coastharm.operators.joins import broadcast_checked
+from coastharm.session import work_dir
 
-def group_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median", count: str | None = None) -> DataFrame:
-    """Exact median of ``value`` per group (mean of the two middle values when even).
 
-    NULL values are ignored; NULL keys form their own groups.  With
-    ``count`` the group's number of non-NULL values is returned as well.
-    """
-    keys = list(keys)
+def _ranked_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """(keys, value, __c, __cum, __n): count of each distinct value, its
+    cumulative count within the group in value order, and the group size."""
     counted = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("__c"))
     )
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = counted.withColumns(
-        {"__cum": F.sum("__c").over(ordered), "__n": F.sum("__c").over(whole)}
+    spark = df.sparkSession
+    folder = work_dir(spark, "ranked_values")
+    counted.repartitionByRange(*keys, value).withColumn("__pid", F.spark_partition_id()).write.parquet(folder)
+    spread = spark.read.parquet(folder)
+    inside = Window.partitionBy(*keys, "__pid").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = spread.withColumn("__lcum", F.sum("__c").over(inside))
+    blocks = spread.groupBy(*keys, "__pid").agg(F.sum("__c").alias("__b"))
+    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        *[F.col(k).alias(f"__o_{k}") for k in keys],
+        F.col("__pid").alias("__o_pid"),
+        F.coalesce(F.sum("__b").over(earlier), F.lit(0)).alias("__off"),
+        F.sum("__b").over(Window.partitionBy(*keys)).alias("__n"),
     )
+    cond = local["__pid"] == offsets["__o_pid"]
+    for k in keys:
+        cond = cond & local[k].eqNullSafe(offsets[f"__o_{k}"])
+    joined = local.join(offsets, cond, "inner")
+    return joined.select(*keys, value, "__c", (F.col("__off") + F.col("__lcum")).alias("__cum"), "__n")
+
+
+def group_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median", count: str | None = None) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values when even).
+
+    NULL values are ignored; NULL keys form their own groups.  With
+    ``count`` the group's number of non-NULL values is returned as well.
+    """
+    keys = list(keys)
+    ranked = _ranked_values(df, keys, value)
     lo = F.floor((F.col("__n") + 1) / 2)
     hi = F.floor(F.col("__n") / 2) + 1
     start = F.col("__cum") - F.col("__c")
@@ -118,8 +145,9 @@ def flag_outliers(rows: DataFrame, keys: Sequence[str], value: str = "value", th
     """Rows whose robust z-score of ln(value) exceeds ``threshold``.
 
     z = (x - median) / (1.4826 * MAD) per group; groups with MAD 0 flag
-    nothing.  The per-group medians are small (one row per group) and are
-    joined back null-safely, since a NULL organ is a group of its own.
+    nothing.  The per-group medians have one row per group and are joined
+    back null-safely (a NULL organ is a group of its own), broadcast after a
+    row-count check so that a hot group is not shuffled into one task.
     """
     keys = list(keys)
     logged = rows.withColumn("__x", F.log(F.col(value)))
@@ -139,7 +167,7 @@ def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Dat
     for k in keys:
         c = rows[k].eqNullSafe(renamed[f"__g_{k}"])
         cond = c if cond is None else cond & c
-    return rows.join(renamed, cond, "inner").drop(*[f"__g_{k}" for k in keys])
+    return rows.join(broadcast_checked(renamed), cond, "inner").drop(*[f"__g_{k}" for k in keys])
 
 
 def approx_quantiles(rows: DataFrame, keys: Sequence[str], value: str = "value", probs: Sequence[float] = (0.1, 0.5, 0.9), accuracy: int = 10000) -> DataFrame:

@@ -166,6 +166,20 @@ def test_group_median_matches_brute_force(spark, rows):
     assert all(math.isclose(got[k], want[k]) for k in want)
 
 
+def test_group_median_spreads_a_hot_group_over_partitions(spark):
+    """One group holds most rows and spans every range partition; medians stay exact."""
+    import random
+
+    rng = random.Random(11)
+    rows = [("hot", float(rng.randint(0, 5000))) for _ in range(6000)]
+    rows += [("hot", 17.0)] * 500 + [("small", 2.0), ("small", 9.0), (None, 4.0), (None, None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    got = {r.g: (r.median, r.n) for r in stats.group_median(df, ["g"], "v", count="n").collect()}
+    for g in ("hot", "small", None):
+        values = [v for gg, v in rows if gg == g and v is not None]
+        assert math.isclose(got[g][0], statistics.median(values)) and got[g][1] == len(values)
+
+
 def test_theil_sen_and_mann_kendall_match_brute_force(spark):
     pts = [(2014, 1.0), (2015, 3.0), (2016, 2.0), (2017, 5.0), (2018, 4.0), (2019, 4.0)]
     med = spark.createDataFrame([("s", y, m) for y, m in pts], "k string, year int, median_value double")
