@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table that is broadcast without measuring bytes.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest dimension table that is broadcast: a few tens of MB at the widths of
+# the lookup and factor tables, far below executor memory.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
