@@ -158,8 +158,8 @@ def impute_fat_percentage_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     staged = _staged(t)
     service = staged.groupBy("sample_ID").agg(
-        F.first("station_code_SGU", ignorenulls=True).alias("station"),
-        F.first(vocab.species_english("art"), ignorenulls=True).alias("species_EN"),
+        F.min("station_code_SGU").alias("station"),
+        F.min(vocab.species_english("art")).alias("species_EN"),
         F.min("year").alias("year"),
         F.avg(F.when(F.col("contaminant_code_SGU") == FAT_CODE, F.col("value"))).alias("fat_percentage"),
     ).where(F.col("sample_ID").isNotNull()).withColumn("source", F.lit("service"))
