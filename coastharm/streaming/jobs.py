@@ -4,8 +4,9 @@ All jobs read a folder of Parquet (or any file source) as a stream, keep
 their progress in a checkpoint location on shared storage and write each
 micro-batch exactly once (see ``coastharm.streaming.sinks``).  None uses a
 watermark: late rows, however late, still count, which the monitoring data
-needs (rows arrive weeks late).  State stays bounded where it lives in the
-state store: fetch counts keep one row per (fetch day, sampling year).
+needs (rows arrive weeks late).  Only the fetch counts keep state, one row
+per (fetch day, sampling year); the other streams land per-batch outputs
+and combine them when read.
 
 ``trigger`` defaults to ``availableNow`` (process what is there, then stop),
 which suits scheduled runs; pass ``{"processingTime": "5 minutes"}`` to run
@@ -86,26 +87,26 @@ def start_upsert(
     spark: SparkSession, source: str, schema: T.StructType, sink: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep the latest version of every feature_id in the state store.
+    """Land the latest version of every feature_id each micro-batch delivers.
 
-    The stateful aggregate holds one row per feature (the current table);
-    each micro-batch emits the features it changed.  An older version
-    arriving later loses to the newer one already held.
+    No state store is used: the current table would grow with all data ever
+    delivered.  Each micro-batch writes its own latest version per feature
+    (at most one row per feature and batch), and readers pick the version
+    with the greatest ``fetched_at`` across batches, so an older version
+    arriving later still loses to the newer one.
     """
     rows = _reader(spark, source, schema, max_files_per_trigger)
-    others = [f.name for f in schema.fields if f.name != "feature_id"]
-    current = rows.groupBy("feature_id").agg(F.max_by(F.struct(*others), F.col("fetched_at")).alias("__row"))
-    current = current.select("feature_id", *[F.col(f"__row.{c}").alias(c) for c in others])
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, "changes", batch_id)
+        write_batch(latest_per_key(batch), sink, "changes", batch_id)
 
-    return _start(current.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger, "upsert_features")
+    return _start(rows.writeStream.foreachBatch(emit), checkpoint, trigger, "upsert_features")
 
 
 def read_upserted(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    changes = read_batches(spark, sink, "changes", schema)
-    return latest_by_batch(changes, ["feature_id"]).select(*[f.name for f in schema.fields])
+    """The current per-feature table: the latest fetched version over all batches."""
+    changes = read_batches(spark, sink, "changes", schema).drop("batch_id")
+    return latest_per_key(changes).select(*[f.name for f in schema.fields])
 
 
 # --- landing pages ---------------------------------------------------------
