@@ -46,13 +46,18 @@ def approx_distinct_specimens_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def validate_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine failing rows with reasons; accepted rows are written unchanged."""
+    """Quarantine failing rows with their reasons, in one pass over the features.
+
+    Accepted and quarantined rows are written together, split by a ``status``
+    folder, so the rules are evaluated once per row.  Accepted rows are read
+    back unchanged from ``status=accepted``.
+    """
     t = Tables(spark, folder)
-    accepted, quarantined = quality.split_valid(t.features, t.lookup)
+    annotated = quality.with_reasons(t.features, t.lookup)
+    status = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("quarantine"))
     out = work_dir(spark, "validate_measurements")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
-    accepted.write.mode("overwrite").parquet(f"{out}/accepted")
-    return spark.read.parquet(f"{out}/quarantine").select("feature_id", "fetched_at", "reasons")
+    annotated.withColumn("status", status).write.partitionBy("status").parquet(out)
+    return spark.read.parquet(out).where(F.col("status") == "quarantine").select("feature_id", "fetched_at", "reasons")
 
 
 def unmatched_parameter_codes_job(spark: SparkSession, folder: str) -> DataFrame:
