@@ -269,3 +269,45 @@ def test_late_report_on_tiny_tables(spark, n):
     rows = [("2019-01-01", dt.datetime(2024, 1, 1))] * n
     df = spark.createDataFrame(rows, "provtagningsdatum string, fetched_at timestamp")
     assert quality.late_arrival_report(df).count() == n
+
+
+def test_column_operators_on_dotted_names(spark):
+    df = spark.createDataFrame([(1, "a", 2.0, None)], "`properties.x` int, `properties.y` string, z double, w string")
+    stripped = columns.strip_column_prefix(df)
+    assert stripped.columns == ["x", "y", "z", "w"]
+    renamed = columns.select_rename(df, {"properties.y": "name", "z": "value"})
+    assert renamed.columns == ["name", "value"] and renamed.first() == ("a", 2.0)
+    assert columns.drop_columns(stripped, ["w", "absent"]).columns == ["x", "y", "z"]
+    ranged = columns.select_column_ranges(stripped, [("y", "w"), "x", "z"])
+    assert ranged.columns == ["y", "z", "w", "x"]
+    with pytest.raises(ValueError):
+        columns.select_column_ranges(stripped, [("w", "y")])
+    with pytest.raises(ValueError):
+        columns.strip_column_prefix(spark.createDataFrame([(1, 2)], "`properties.x` int, x int"))
+
+
+def test_constants_unions_sorting_and_nan(spark):
+    df = spark.createDataFrame([("b", float("nan")), (None, 1.0), ("a", None)], "k string, v double")
+    with_consts = columns.add_constant_columns(df, {"class": ("Fish", "string"), "note": (None, "string")})
+    assert dict(with_consts.dtypes)["note"] == "string"
+    assert {r["class"] for r in with_consts.collect()} == {"Fish"}
+    assert all(r.note is None for r in with_consts.collect())
+    assert [r.k for r in columns.sort_by(df, "k").collect()] == ["a", "b", None]
+    assert [r.v for r in columns.nan_to_null(df).collect() if r.k == "b"] == [None]
+    other = spark.createDataFrame([("c", 7)], "k string, n int")
+    both = columns.union_by_name([df, other, df])
+    assert both.count() == 7 and both.columns == ["k", "v", "n"]
+    assert both.where("n IS NULL").count() == 6
+
+
+def test_value_and_list_filters(spark):
+    from coastharm.operators.filters import exclude_group, filter_allow_list, require_values
+
+    df = spark.createDataFrame(
+        [("Strömmen", 1.0, "PCBs"), ("Brunnsviken", float("nan"), "Biological"), ("Other", None, None), ("Strömmen", 2.0, "Biological")],
+        "station string, value double, substance_group string",
+    )
+    assert require_values(df, ["value"]).count() == 2
+    assert filter_allow_list(df, "station", ["Strömmen", "Brunnsviken"]).count() == 3
+    # A NULL group fails the inequality and is dropped, as a NULL purpose is.
+    assert [r.substance_group for r in exclude_group(df).collect()] == ["PCBs"]
