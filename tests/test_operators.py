@@ -311,3 +311,33 @@ def test_value_and_list_filters(spark):
     assert filter_allow_list(df, "station", ["Strömmen", "Brunnsviken"]).count() == 3
     # A NULL group fails the inequality and is dropped, as a NULL purpose is.
     assert [r.substance_group for r in exclude_group(df).collect()] == ["PCBs"]
+
+
+def test_fat_imputation_beats_the_overall_mean_on_held_out_samples(spark):
+    """Made-up samples whose fat depends on station and species; a fifth is held out."""
+    import random
+
+    from coastharm.operators.imputation import impute_fat
+
+    rng = random.Random(5)
+    level = {("s1", "perch"): 1.0, ("s1", "eelpout"): 3.0, ("s2", "perch"): 6.0, ("s2", "eelpout"): 9.0}
+    rows, truth = [], {}
+    for i in range(400):
+        station, species = rng.choice(list(level))
+        year = rng.choice([2015, 2016, 2017])
+        fat = level[(station, species)] + rng.uniform(-0.3, 0.3)
+        sid = f"x{i}"
+        held_out = i % 5 == 0
+        if held_out:
+            truth[sid] = fat
+        rows.append(("service", sid, station, species, year, None if held_out else fat))
+    rows.append(("service", "lonely", "s9", "pike", 2015, None))
+    df = spark.createDataFrame(rows, "source string, sample_ID string, station string, species_EN string, year int, fat_percentage double")
+    got = {r.sample_ID: r for r in impute_fat(df).collect()}
+    assert set(got) == set(truth) | {"lonely"}
+    assert got["lonely"].method == "overall" and got["lonely"].fat_percentage is not None
+    observed = [r[5] for r in rows if r[5] is not None]
+    overall = sum(observed) / len(observed)
+    model_error = sum(abs(got[s].fat_percentage - t) for s, t in truth.items()) / len(truth)
+    baseline_error = sum(abs(overall - t) for t in truth.values()) / len(truth)
+    assert model_error < 0.5 < baseline_error
