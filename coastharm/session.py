@@ -26,8 +26,9 @@ def build_session(
 
     Adaptive execution re-plans joins from measured sizes and splits skewed
     partitions, which matters because one station holds a large share of
-    rows.  ANSI mode stays on; the code uses ``try_*`` functions where input
-    can be malformed.
+    rows.  Arrow batches into Python tasks are capped at 64 MB, since the
+    workbook scans carry whole files as binary cells.  ANSI mode stays on;
+    the code uses ``try_*`` functions where input can be malformed.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -38,6 +39,7 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
