@@ -26,8 +26,6 @@ from coastharm.session import ship_package
 SHINGLE = 5
 #: Two documents link when 100 * intersection >= PERCENT * union.
 PERCENT = 80
-#: Rounds in which each group of candidates is compared with one member only.
-PIVOT_ROUNDS = 2
 
 
 def least_shared(n):
@@ -104,23 +102,37 @@ def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["doc_id"][first : first + len(lists)], lists], ["doc_id", "shingles"])
 
 
-def candidates(documents: DataFrame, firsts: DataFrame) -> DataFrame:
-    """doc_id, n and key: documents that may have partners, by shingles that a partner must share.
+def as_binary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = batch["shingles"]
+        starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], binary_lists(lists.flatten().to_numpy(), starts)], ["doc_id", "keys"])
 
-    ``firsts`` has one document, with n, for each different set.
-    """
+
+def with_partners(documents: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Those of ``firsts`` (doc_id, n) whose leading shingles by hash are shared often enough."""
     features = documents.select("doc_id", "text").mapInArrow(leading_shingles, "doc_id long, keys binary")
-    shared = shared_keys(features).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("many", "key"))).alias("shared"))
-    least = lambda n: F.floor((n * PERCENT + 99) / 100).cast("int")
-    asked = F.least(F.floor(least(F.col("n")) / 10) + 1, least(least(F.col("n"))))
-    looked_at = F.col("n") - least(F.col("n")) + F.least(F.floor(F.col("n") / 10) + 1, least(F.col("n")))
-    # Shingles that no other document has come first in the order by rarity.
-    room = F.size("shared") - asked + 1
+    shared = shared_keys(features).groupBy("doc_id").agg(F.count("*").alias("shared"))
+    partner = F.floor((F.col("n") * PERCENT + 99) / 100)  # the smallest one's size
+    asked = F.least(F.floor(partner / 10) + 1, F.floor((partner * PERCENT + 99) / 100))
+    return firsts.join(shared, "doc_id").where(F.col("shared") >= asked).select("doc_id", "n")
+
+
+def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """doc_id, n, key and place: the rarest shingles of each set, as far as a partner must share one.
+
+    ``place`` counts the set's rarer shingles.  Those that no other set has come
+    first; they need no rows of their own.
+    """
+    shared = shared_keys(sets.mapInArrow(as_binary, "doc_id long, keys binary"))
+    ordered = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("many", "key"))).alias("shared"))
+    own = F.col("n") - F.size("shared")
+    room = F.col("n") - F.floor((F.col("n") * PERCENT + 99) / 100) + 1 - own
     return (
-        shared.join(firsts, "doc_id")
-        .where((room > 0) & (looked_at > 0))
-        .select("doc_id", "n", F.explode(F.slice("shared", 1, room.cast("int"))).alias("found"))
-        .select("doc_id", "n", F.col("found.key").alias("key"))
+        ordered.join(members, "doc_id")
+        .where(room > 0)
+        .select("doc_id", "n", own.alias("own"), F.posexplode(F.slice("shared", 1, room.cast("int"))).alias("at", "found"))
+        .select("doc_id", "n", F.col("found.key").alias("key"), (F.col("own") + F.col("at")).alias("place"))
     )
 
 
@@ -137,8 +149,24 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def near_sizes(n: Column, m: Column) -> Column:
-    return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
+def may_link() -> Column:
+    """Whether two sets can be similar if the shingle at these places is the first they share."""
+    left = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+    return (100 + PERCENT) * left >= PERCENT * (F.col("n") + F.col("other_n"))
+
+
+def linkable(pairs: DataFrame) -> DataFrame:
+    return (
+        pairs.where((F.col("doc_id") != F.col("other_doc_id")) & may_link())
+        .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+        .distinct()
+    )
+
+
+def components_of(members: DataFrame, links: DataFrame) -> DataFrame:
+    joined = connected_components(links).withColumnRenamed("node", "doc_id")
+    both = members.join(joined, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
+    return written(both, "components")
 
 
 def link(documents: DataFrame) -> DataFrame:
@@ -149,9 +177,10 @@ def link(documents: DataFrame) -> DataFrame:
     and wordless texts have none and link with nothing.  Documents with equal
     sets are linked through the first of them, so copies are never paired.
 
-    A group of candidates that share a shingle is first compared with one member,
-    which joins most large groups.  Then every pair that is not yet in one
-    component is compared, so no link is lost.  Repeated rows give repeated rows.
+    All candidates with a shingle in common are first compared with one of them,
+    that with the fewest rarer shingles.  In a group of edited copies this is the
+    least edited one, which joins most of them.  Then the candidate pairs that are
+    not yet in one component are compared, so no link is lost.  Repeated rows give repeated rows.
     """
     ship_package(documents.sparkSession)
     keyed = written(
@@ -159,33 +188,30 @@ def link(documents: DataFrame) -> DataFrame:
     )
     classes = keyed.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     firsts = classes.select(F.col("first_id").alias("doc_id"), F.col("n_shingles").alias("n"))
-    found = written(candidates(documents, firsts), "candidates")
-    members = found.select("doc_id").distinct()
+    members = written(with_partners(documents, firsts), "members")
     sets = written(
         documents.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, shingles array<long>"),
         "whole-sets",
     )
-
-    links, components = None, members.select("doc_id", F.col("doc_id").alias("component"))
-    for attempt in range(PIVOT_ROUNDS + 1):
-        placed = found.join(components, "doc_id")
-        one = F.min_by(F.struct("doc_id", "n", "component"), F.struct(F.xxhash64(F.lit(attempt), "doc_id"), "doc_id"))
-        pivots = placed.groupBy("key").agg(one.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"))
-        others = placed.join(pivots.where("low < high"), "key").where("component != pivot.component")
-        if attempt < PIVOT_ROUNDS:
-            pairs = others.select("doc_id", "n", F.col("pivot.doc_id").alias("other"), F.col("pivot.n").alias("other_n"))
-        else:  # a pair in two components has a member outside its pivot's one
-            every = placed.select("key", F.col("doc_id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
-            pairs = others.join(every, "key").where("component != other_component")
-        pairs = pairs.where(near_sizes(F.col("n"), F.col("other_n"))).select(
-            F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")
-        )
-        new = written(similar(pairs.distinct(), sets), "links")
-        links = new if links is None else links.unionByName(new)
-        joined = connected_components(links).withColumnRenamed("node", "doc_id")
-        components = written(
-            members.join(joined, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component")), "components"
-        )
+    rare = written(rare_shingles(members, sets), "rare-shingles")
+
+    member = F.struct("doc_id", "n", "place")
+    pivots = rare.groupBy("key").agg(F.min_by(member, F.struct(F.col("place") / F.col("n"), F.col("doc_id"))).alias("pivot"))
+    stars = rare.join(pivots, "key").select("doc_id", "n", "place", *[F.col(f"pivot.{c}").alias(f"other_{c}") for c in ("doc_id", "n", "place")])
+    links = written(similar(linkable(stars), sets), "links")
+
+    placed = rare.join(components_of(members, links), "doc_id")
+    main = placed.groupBy("key").agg(
+        F.min_by("component", F.struct(F.col("place") / F.col("n"), F.col("doc_id"))).alias("main"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+    )
+    # Of two sets in different components, at least one is outside its pivot's.
+    outside = placed.join(main.where("low < high"), "key").where("component != main").drop("main", "low", "high")
+    every = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component")])
+    rest = outside.join(every, (outside["key"] == every["key"]) & (F.col("component") != F.col("other_component")) & may_link())
+    more = written(similar(linkable(rest), sets), "links")
+    components = components_of(members, links.unionByName(more))
     return (
         keyed.join(classes, ["set_key", "n_shingles"], "left")
         .join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")

@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coastharm.llm.near_duplicates import binary_lists
 from coastharm.llm.shared_keys import VERY_MANY, shared_keys
-from coastharm.llm.text_arrays import blocks, span_hashes
+from coastharm.llm.text_arrays import blocks, mix, span_hashes
 from coastharm.session import ship_package
 
 LENGTH = 50
@@ -28,10 +29,9 @@ KEY_BYTES = 24
 
 def least_hashes(data: np.ndarray) -> np.ndarray:
     """For the string of ``LENGTH`` bytes at each place, its least key hash."""
-    n = len(data) - KEY_BYTES + 1
     if len(data) < LENGTH:
         return np.zeros(0, np.uint64)
-    places = np.arange(n)
+    places = np.arange(len(data) - KEY_BYTES + 1)
     least, covered, wanted = span_hashes(data, places, places + KEY_BYTES), 1, LENGTH - KEY_BYTES + 1
     while covered < wanted:
         step = min(covered, wanted - covered)
@@ -66,41 +66,88 @@ def sampled_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(lists)], ["doc_id", "keys"])
 
 
-def candidate_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of neighbouring strings with one shared key, as group, doc_id, start and bytes.
+def in_later_documents(hashes: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Whether an equal hash belongs to a smaller document."""
+    order = np.lexsort((documents, hashes))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.diff(hashes[order]) != 0
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    later = np.empty(len(order), dtype=bool)
+    later[order] = documents[order] > documents[order[first]]
+    return later
+
+
+def string_runs(documents: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First entry and length of each run of neighbouring strings in one document."""
+    new = np.ones(len(starts), dtype=bool)
+    new[1:] = (documents[1:] != documents[:-1]) | (starts[1:] != starts[:-1] + 1)
+    first = np.flatnonzero(new)
+    return first, np.diff(np.append(first, len(starts)))
 
-    Strings with a very common key are sent one by one, grouped by their own hash,
-    so that a passage found everywhere is not gathered in one place.
+
+def passage_rows(part: np.ndarray, documents: np.ndarray, starts: np.ndarray, many: np.ndarray, passages: list | None) -> pa.RecordBatch:
+    passages = pa.array(passages, pa.binary()) if passages is not None else pa.nulls(len(starts), pa.binary())
+    columns = [pa.array(part, pa.int32()), pa.array(documents, pa.int64()), pa.array(starts, pa.int32()), pa.array(many, pa.int32()), passages]
+    return pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "start", "many", "passage"])
+
+
+def candidate_passages(parts: int):
+    """Runs of neighbouring strings with one shared key: part, doc_id, start, many and passage.
+
+    Strings with a very common key go one by one, to a part by their own hash, so
+    that a passage found everywhere is not gathered in one place.  Of equal ones in
+    a batch of documents only the earliest document's go; for the others it is
+    already known that they are repeats, which a row without passage tells.
     """
-    for batch in batches:
-        out = {"group": [], "doc_id": [], "start": [], "passage": []}
-        shared = batch["shared"].to_pylist()
-        common = batch["common"].to_pylist()
-        ids = batch["doc_id"].to_pylist()
-        for first, offsets, data in blocks(batch["text"]):
-            _, rows, keys = block_strings(data, offsets)
-            bounds = np.searchsorted(rows, np.arange(len(offsets)))
-            for i in range(len(offsets) - 1):
-                own, text = keys[bounds[i] : bounds[i + 1]].view(np.int64), data[offsets[i] : offsets[i + 1]]
-                starts = np.flatnonzero(np.diff(own, prepend=~own[:1]) != 0)
-                ends = np.append(starts[1:], len(own))
-                asked = np.isin(own[starts], np.array(shared[first + i], np.int64))
-                many = np.isin(own[starts], np.array(common[first + i], np.int64))
-                single = [np.arange(a, b) for a, b in zip(starts[many], ends[many], strict=True)]
-                single = np.concatenate(single) if single else np.zeros(0, np.int64)
-                groups = np.concatenate([own[starts[asked]], span_hashes(text, single, single + LENGTH).view(np.int64)])
-                froms = np.concatenate([starts[asked], single])
-                tos = np.concatenate([ends[asked], single + 1]) + LENGTH - 1
-                raw = text.tobytes()
-                out["group"] += groups.tolist()
-                out["doc_id"] += [ids[first + i]] * len(froms)
-                out["start"] += froms.tolist()
-                out["passage"] += [raw[a:b] for a, b in zip(froms.tolist(), tos.tolist(), strict=True)]
-            if len(out["group"]) > 50_000:
-                yield pa.RecordBatch.from_pydict(out)
-                out = {name: [] for name in out}
-        if out["group"]:
-            yield pa.RecordBatch.from_pydict(out)
+
+    def settle(hashes: np.ndarray, documents: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+        later = in_later_documents(hashes, documents)
+        documents, starts = documents[later], starts[later]
+        first, many = string_runs(documents, starts)
+        return ~later, passage_rows(documents[first] % parts, documents[first], starts[first], many, None)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            lists = {name: batch[name].fill_null([]) if batch[name].null_count else batch[name] for name in ("shared", "common")}
+            open_strings = []
+            for first, offsets, data in blocks(batch["text"]):
+                places, rows, keys = block_strings(data, offsets)
+                if not len(places):
+                    continue
+                # One entry for each run of strings with the same key.
+                turn = np.ones(len(keys), dtype=bool)
+                turn[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+                begins = np.flatnonzero(turn)
+                many = np.diff(np.append(begins, len(keys)))
+                marks = mix(keys[begins] + mix(rows[begins].astype(np.uint64)))
+                known = {}
+                for name, column in lists.items():
+                    own = column.slice(first, len(offsets) - 1)
+                    owners = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+                    known[name] = np.isin(marks, mix(own.flatten().to_numpy().view(np.uint64) + mix(owners.astype(np.uint64))))
+                documents, starts = ids[first + rows], places - offsets[rows]
+
+                common = np.flatnonzero(np.repeat(known["common"], many))
+                hashes = span_hashes(data, places[common], places[common] + LENGTH)
+                kept, settled = settle(hashes, documents[common], starts[common])
+                yield settled
+                common = common[kept]
+                strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[places[common]]
+                open_strings.append((hashes[kept], documents[common], starts[common], strings))
+
+                begins, many = begins[known["shared"]], many[known["shared"]]
+                froms, tos, raw = places[begins], places[begins] + many + LENGTH - 1, data.tobytes()
+                passages = [raw[a:b] for a, b in zip(froms.tolist(), tos.tolist(), strict=True)]
+                yield passage_rows((mix(keys[begins]) % np.uint64(parts)).astype(np.int32), documents[begins], starts[begins], many, passages)
+            if open_strings:
+                hashes, documents, starts, strings = (np.concatenate(x) for x in zip(*open_strings, strict=True))
+                kept, settled = settle(hashes, documents, starts)
+                yield settled
+                part = (hashes[kept] % np.uint64(parts)).astype(np.int32)
+                yield passage_rows(part, documents[kept], starts[kept], np.ones(len(part)), [x.tobytes() for x in strings[kept]])
+
+    return run
 
 
 def earlier_matches(suffixes: np.ndarray, documents: np.ndarray) -> np.ndarray:
@@ -125,27 +172,23 @@ def earlier_matches(suffixes: np.ndarray, documents: np.ndarray) -> np.ndarray:
 
 def match_group(table: pa.Table) -> pa.Table:
     """doc_id, start and end of the matched bytes in a part of the passages."""
-    passages = table["passage"].combine_chunks()
-    documents, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
-    offsets = np.frombuffer(passages.buffers()[1], np.int32)[passages.offset : passages.offset + len(passages) + 1].astype(np.int64)
-    data = np.frombuffer(passages.buffers()[2], np.uint8)
-    many = np.diff(offsets) - LENGTH + 1
+    settled = table.filter(pc.is_null(table["passage"]))
+    table = table.filter(pc.is_valid(table["passage"])).combine_chunks()
+    documents, starts, many = (table[c].to_numpy().astype(np.int64) for c in ("doc_id", "start", "many"))
+    data = np.frombuffer(b"".join(table["passage"].to_pylist()), np.uint8)
+    sizes = many + LENGTH - 1
     rows = np.repeat(np.arange(len(many)), many)
     within = np.arange(len(rows)) - np.repeat(np.cumsum(many) - many, many)
-    windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[offsets[rows] + within]
-    matched = np.flatnonzero(earlier_matches(np.ascontiguousarray(windows).view(f"S{LENGTH}").ravel(), documents[rows]))
-    rows, within = rows[matched], within[matched]
-    new = np.ones(len(rows), dtype=bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (within[1:] != within[:-1] + 1)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(rows))[: len(first)] - 1
-    return pa.table(
-        {
-            "doc_id": documents[rows[first]],
-            "start": starts[rows[first]] + within[first],
-            "end": starts[rows[last]] + within[last] + LENGTH,
-        }
-    )
+    if len(rows):
+        places = (np.cumsum(sizes) - sizes)[rows] + within
+        suffixes = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[places].view(f"S{LENGTH}").ravel()
+        matched = earlier_matches(suffixes, documents[rows])
+        rows, within = rows[matched], within[matched]
+    documents, starts = documents[rows], starts[rows] + within
+    first, many = string_runs(documents, starts)
+    known = [settled[c].to_numpy().astype(np.int64) for c in ("doc_id", "start", "many")]
+    documents, starts, many = (np.concatenate(x) for x in zip(known, (documents[first], starts[first], many), strict=True))
+    return pa.table({"doc_id": documents, "start": starts, "end": starts + many + LENGTH - 1})
 
 
 def removed_spans(starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
@@ -183,12 +226,13 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     the whole texts as given, so what is removed from one document still counts
     for later ones.  A text equal to an earlier one is removed whole when it is
     long enough, and takes no further part.  NULL texts are empty; texts shorter
-    than a passage stay as they are.
+    than a passage stay as they are.  Rows without a doc_id have no place in the
+    order and are left out.
     """
     spark = documents.sparkSession
     ship_package(spark)
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     hashed = texts.select("doc_id", F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two"))
     firsts = hashed.groupBy("one", "two").agg(F.min("doc_id").alias("first_id"))
     copies = hashed.join(firsts, ["one", "two"]).where("doc_id > first_id").select("doc_id", F.lit(True).alias("copied"))
@@ -200,8 +244,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     )
     passages = (
         texts.join(asked.join(copies, "doc_id", "left_anti"), "doc_id")
-        .mapInArrow(candidate_passages, "group long, doc_id long, start long, passage binary")
-        .withColumn("part", F.pmod("group", F.lit(parts)))
+        .mapInArrow(candidate_passages(parts), "part int, doc_id long, start int, many int, passage binary")
     )
     matches = passages.groupBy("part").applyInArrow(match_group, "doc_id long, start long, end long")
     spans = matches.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
