@@ -219,6 +219,15 @@ def link(documents: DataFrame) -> DataFrame:
     )
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The document with the least doc_id of each component, with all its columns.
+
+    Documents without words are kept.  Rows with one doc_id count as one document.
+    """
+    firsts = link(documents).where("doc_id = component_id").select("doc_id")
+    return documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return link(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -96,7 +96,7 @@ def rule_counts(documents: DataFrame) -> DataFrame:
     )
 
 
-def judge(documents: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+def judge(documents: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RATIO, rows: bool = False) -> DataFrame:
     """Judge every document by fixed rules and by its likeness to trusted text.
 
     Returns doc_id, the counts of ``rule_counts``, base_failed, log_ratio (the
@@ -104,14 +104,15 @@ def judge(documents: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RA
     fails the fixed rules with fewer than ten words, or when over a fifth of them
     lie in repeated five-word windows; so NULL and empty texts are not kept.
     ``labels`` has doc_id and quality.  Every document is judged by the same
-    threshold, and repeated rows get the same verdict.
+    threshold, and repeated rows get the same verdict.  With ``rows``, the whole
+    row of ``documents`` is added as a struct of that name.
     """
     table = F.split(F.lit(",".join(map(str, trusted_ratios(documents, labels)))), ",").cast("array<bigint>")
     total = lambda grams: F.aggregate(
         grams, F.lit(0).cast("long"), lambda a, gram: a + F.get(table, F.pmod(gram, F.lit(BUCKETS)).cast("int"))
     )
     return (
-        rule_counts(with_words(documents.select("doc_id", "text")))
+        rule_counts(with_words(documents.select("doc_id", "text", *[F.struct("*").alias("row")] * rows)))
         .withColumn("log_ratio", (total("hashes") + total("pairs")) / NAT / F.greatest("n_words", F.lit(1)))
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= least_ratio))
@@ -119,6 +120,11 @@ def judge(documents: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RA
     )
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that ``judge`` keeps, with all their columns."""
+    return judge(documents, labels, rows=True).where("kept").select("row.*")
+
+
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and verdict for all documents."""
     judged = judge(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
