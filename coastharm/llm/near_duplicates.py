@@ -111,8 +111,7 @@ def as_binary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def with_partners(documents: DataFrame, firsts: DataFrame) -> DataFrame:
     """Those of ``firsts`` (doc_id, n) whose leading shingles by hash are shared often enough."""
-    features = documents.select("doc_id", "text").mapInArrow(leading_shingles, "doc_id long, keys binary")
-    shared = shared_keys(features).groupBy("doc_id").agg(F.count("*").alias("shared"))
+    shared = shared_keys(documents.select("doc_id", "text"), leading_shingles).groupBy("doc_id").agg(F.count("*").alias("shared"))
     partner = F.floor((F.col("n") * PERCENT + 99) / 100)  # the smallest one's size
     asked = F.least(F.floor(partner / 10) + 1, F.floor((partner * PERCENT + 99) / 100))
     return firsts.join(shared, "doc_id").where(F.col("shared") >= asked).select("doc_id", "n")
@@ -124,7 +123,7 @@ def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     ``place`` counts the set's rarer shingles.  Those that no other set has come
     first; they need no rows of their own.
     """
-    shared = shared_keys(sets.mapInArrow(as_binary, "doc_id long, keys binary"))
+    shared = shared_keys(sets, as_binary)
     ordered = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("many", "key"))).alias("shared"))
     own = F.col("n") - F.size("shared")
     room = F.col("n") - F.floor((F.col("n") * PERCENT + 99) / 100) + 1 - own

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coastharm.llm.tables import written
+
 BUCKETS = 10_000
 #: Trusted documents learned from, at most.
 TRUSTED = 20_000
@@ -121,8 +123,12 @@ def judge(documents: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RA
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that ``judge`` keeps, with all their columns."""
-    return judge(documents, labels, rows=True).where("kept").select("row.*")
+    """The documents that ``judge`` keeps, with all their columns.
+
+    Verdicts are written before filtering; otherwise Spark would work out the
+    whole chain of counts again inside the filter.
+    """
+    return written(judge(documents, labels, rows=True).select("row", "kept"), "judged").where("kept").select("row.*")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from coastharm.llm.near_duplicates import binary_lists
 from coastharm.llm.shared_keys import VERY_MANY, shared_keys
-from coastharm.llm.text_arrays import blocks, mix, span_hashes
+from coastharm.llm.text_arrays import blocks, mix, span_hashes, window_hashes
 from coastharm.session import ship_package
 
 LENGTH = 50
@@ -31,8 +31,7 @@ def least_hashes(data: np.ndarray) -> np.ndarray:
     """For the string of ``LENGTH`` bytes at each place, its least key hash."""
     if len(data) < LENGTH:
         return np.zeros(0, np.uint64)
-    places = np.arange(len(data) - KEY_BYTES + 1)
-    least, covered, wanted = span_hashes(data, places, places + KEY_BYTES), 1, LENGTH - KEY_BYTES + 1
+    least, covered, wanted = window_hashes(data, KEY_BYTES), 1, LENGTH - KEY_BYTES + 1
     while covered < wanted:
         step = min(covered, wanted - covered)
         least = np.minimum(least[:-step], least[step:])
@@ -40,13 +39,21 @@ def least_hashes(data: np.ndarray) -> np.ndarray:
     return least
 
 
-def block_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of all strings that lie within one row, their rows and their keys."""
+def key_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring strings with one key: first place, number, row and key.
+
+    Only strings that lie within one row count.
+    """
     keys = least_hashes(data)
-    sizes = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
-    rows = np.repeat(np.arange(len(sizes)), sizes)
-    places = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + offsets[rows]
-    return places, rows, keys[places]
+    inside = np.ones(len(keys), dtype=bool)
+    for bound in offsets[1:-1].tolist():
+        inside[max(bound - LENGTH + 1, 0) : bound] = False
+    changed = keys[1:] != keys[:-1]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= changed | ~inside[:-1]
+    last[:-1] &= changed | ~inside[1:]
+    begins = np.flatnonzero(first)
+    return begins, np.flatnonzero(last) - begins + 1, np.searchsorted(offsets, begins, "right") - 1, keys[begins]
 
 
 def sampled_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,12 +61,11 @@ def sampled_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, lists = [], []
         for first, offsets, data in blocks(batch["text"]):
-            _, rows, keys = block_strings(data, offsets)
-            new = np.flatnonzero((np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(rows, prepend=-1) != 0))
-            keys, rows = keys[new], rows[new]
+            _, _, rows, keys = key_runs(data, offsets)
             order = np.lexsort((keys, rows))
             keys, rows = keys[order], rows[order]
-            new = np.flatnonzero((np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(rows, prepend=-1) != 0))
+            new = np.ones(len(keys), dtype=bool)
+            new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
             ids.append(batch["doc_id"][first : first + len(offsets) - 1])
             lists.append(binary_lists(keys[new], np.searchsorted(rows[new], np.arange(len(offsets)))))
         if ids:
@@ -112,34 +118,31 @@ def candidate_passages(parts: int):
             lists = {name: batch[name].fill_null([]) if batch[name].null_count else batch[name] for name in ("shared", "common")}
             open_strings = []
             for first, offsets, data in blocks(batch["text"]):
-                places, rows, keys = block_strings(data, offsets)
-                if not len(places):
-                    continue
-                # One entry for each run of strings with the same key.
-                turn = np.ones(len(keys), dtype=bool)
-                turn[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
-                begins = np.flatnonzero(turn)
-                many = np.diff(np.append(begins, len(keys)))
-                marks = mix(keys[begins] + mix(rows[begins].astype(np.uint64)))
+                begins, many, rows, keys = key_runs(data, offsets)
+                marks = mix(keys + mix(rows.astype(np.uint64)))
                 known = {}
                 for name, column in lists.items():
                     own = column.slice(first, len(offsets) - 1)
                     owners = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
                     known[name] = np.isin(marks, mix(own.flatten().to_numpy().view(np.uint64) + mix(owners.astype(np.uint64))))
-                documents, starts = ids[first + rows], places - offsets[rows]
 
-                common = np.flatnonzero(np.repeat(known["common"], many))
-                hashes = span_hashes(data, places[common], places[common] + LENGTH)
-                kept, settled = settle(hashes, documents[common], starts[common])
-                yield settled
-                common = common[kept]
-                strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[places[common]]
-                open_strings.append((hashes[kept], documents[common], starts[common], strings))
-
-                begins, many = begins[known["shared"]], many[known["shared"]]
-                froms, tos, raw = places[begins], places[begins] + many + LENGTH - 1, data.tobytes()
-                passages = [raw[a:b] for a, b in zip(froms.tolist(), tos.tolist(), strict=True)]
-                yield passage_rows((mix(keys[begins]) % np.uint64(parts)).astype(np.int32), documents[begins], starts[begins], many, passages)
+                common = known["common"]
+                if common.any():
+                    run_no = np.repeat(np.flatnonzero(common), many[common])
+                    places = begins[run_no] + np.arange(len(run_no)) - np.repeat(np.cumsum(many[common]) - many[common], many[common])
+                    documents, starts = ids[first + rows[run_no]], places - offsets[rows[run_no]]
+                    hashes = span_hashes(data, places, places + LENGTH)
+                    kept, settled = settle(hashes, documents, starts)
+                    yield settled
+                    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[places[kept]]
+                    open_strings.append((hashes[kept], documents[kept], starts[kept], strings))
+
+                shared = known["shared"]
+                if shared.any():
+                    froms, tos, raw = begins[shared], begins[shared] + many[shared] + LENGTH - 1, data.tobytes()
+                    passages = [raw[a:b] for a, b in zip(froms.tolist(), tos.tolist(), strict=True)]
+                    part = (mix(keys[shared]) % np.uint64(parts)).astype(np.int32)
+                    yield passage_rows(part, ids[first + rows[shared]], froms - offsets[rows[shared]], many[shared], passages)
             if open_strings:
                 hashes, documents, starts, strings = (np.concatenate(x) for x in zip(*open_strings, strict=True))
                 kept, settled = settle(hashes, documents, starts)
@@ -237,7 +240,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     firsts = hashed.groupBy("one", "two").agg(F.min("doc_id").alias("first_id"))
     copies = hashed.join(firsts, ["one", "two"]).where("doc_id > first_id").select("doc_id", F.lit(True).alias("copied"))
 
-    keys = shared_keys(texts.mapInArrow(sampled_keys, "doc_id long, keys binary"))
+    keys = shared_keys(texts, sampled_keys)
     is_common = F.col("many") == VERY_MANY
     asked = keys.groupBy("doc_id").agg(
         F.collect_set(F.when(~is_common, F.col("key"))).alias("shared"), F.collect_set(F.when(is_common, F.col("key"))).alias("common")

@@ -6,10 +6,11 @@ range of keys, so a key costs a few bytes and no row of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Occurrences in one batch of documents from which a key counts as very common.
@@ -28,14 +29,14 @@ def from_planes(data: list[bytes]) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
 
-def _pack(ranges: int):
+def _pack(ranges: int, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
     edges = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["keys"].to_pylist()
-            keys = np.frombuffer(b"".join(lists), np.uint64)
-            docs = np.repeat(batch["doc_id"].to_numpy(), [len(x) // 8 for x in lists])
+        for batch in keys_of(batches):
+            sizes = pc.binary_length(batch["keys"]).to_numpy() // 8
+            keys = np.frombuffer(batch["keys"].buffers()[2] or b"", np.uint64)[: sizes.sum()]
+            docs = np.repeat(batch["doc_id"].to_numpy(), sizes)
             order = np.argsort(keys, kind="stable")
             keys, docs = keys[order], docs[order]
             first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
@@ -85,15 +86,15 @@ def _count(table: pa.Table) -> pa.Table:
     )
 
 
-def shared_keys(features: DataFrame) -> DataFrame:
+def shared_keys(documents: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
     """The keys that occur in two documents or more, with each of their documents.
 
-    ``features`` has doc_id (long) and keys, the document's different keys as
-    binary 64-bit numbers.  Returns doc_id, key and many, the number of documents
+    ``keys_of`` turns batches of ``documents`` into batches of doc_id (long) and
+    keys, the document's different keys as binary 64-bit numbers.  Returns doc_id, key and many, the number of documents
     with that key.  A key that is very common in any batch of documents has
     ``many`` = ``VERY_MANY`` everywhere.  Such keys are never gathered: each batch
     names them once, and their documents are dealt out evenly.
     """
-    ranges = 4 * int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = features.mapInArrow(_pack(ranges), "part int, kind int, docs binary, keys binary")
+    ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = documents.mapInArrow(_pack(ranges, keys_of), "part int, kind int, docs binary, keys binary")
     return packed.groupBy("part").applyInArrow(_count, "doc_id long, key long, many long")

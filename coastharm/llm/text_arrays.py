@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer document forms a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _U = np.uint64
 _STEP = 0x9E3779B97F4A7C15
@@ -90,6 +90,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power("down", len(data) + 1)[starts])
 
 
+def window_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """``span_hashes`` of the ``n`` bytes from each place on."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUE[data] * _power("up", len(data)), dtype=np.uint64)])
+    return mix((sums[n:] - sums[:-n]) * _power("down", len(data) - n + 1))
+
+
 def gram_hashes(hashes: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all ``n`` consecutive words within a row, and the index of each one's first word."""
     count = len(hashes) - n + 1
