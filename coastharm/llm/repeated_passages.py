@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from coastharm.llm.near_duplicates import binary_lists
 from coastharm.llm.shared_keys import VERY_MANY, shared_keys
+from coastharm.llm.tables import written
 from coastharm.llm.text_arrays import blocks, mix, span_hashes, window_hashes
 from coastharm.session import ship_package
 
@@ -245,6 +246,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     asked = keys.groupBy("doc_id").agg(
         F.collect_set(F.when(~is_common, F.col("key"))).alias("shared"), F.collect_set(F.when(is_common, F.col("key"))).alias("common")
     )
+    asked = written(asked, "asked-keys")  # so that the shuffled keys can go before texts are shuffled
     passages = (
         texts.join(asked.join(copies, "doc_id", "left_anti"), "doc_id")
         .mapInArrow(candidate_passages(parts), "part int, doc_id long, start int, many int, passage binary")
