@@ -24,7 +24,10 @@ class Scope:
     def predicate(self) -> Column:
         d = sampling_date("provtagningsdatum")
         return (
-            F.col("art").isin(*self.species)
+            # The same years as plain text, so that the scan can skip other files.
+            (F.col("provtagningsdatum") >= f"{self.first_year:04d}-")
+            & (F.col("provtagningsdatum") < f"{self.last_year + 1:04d}-")
+            & F.col("art").isin(*self.species)
             & (F.col("provplatsmiljo") == F.lit(self.habitat))
             & (F.col("media") == F.lit(self.medium))
             & d.between(F.lit(f"{self.first_year:04d}-01-01").cast("date"), F.lit(f"{self.last_year:04d}-12-31").cast("date"))

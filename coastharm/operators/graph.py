@@ -4,9 +4,8 @@ The alternating large-star / small-star algorithm (Kiveris, Lattanzi,
 Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
 Beyond", SoCC 2014) converges in O(log^2 n) rounds and never gathers a
 component or a node's neighbourhood in one place: every round is a
-min-aggregation per node plus a join of edges with those minima.  A hub
-node with millions of neighbours is a skewed join key, which adaptive
-execution splits.  Each round's edge set is checkpointed to the shared
+min-aggregation per node plus a join of edges with those minima.  The edges
+of a hub node meet in one task of that join.  Each round's edge set is checkpointed to the shared
 checkpoint folder to cut the lineage.
 """
 
