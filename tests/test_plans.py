@@ -10,7 +10,9 @@ def test_long_plan_broadcasts_dimensions_and_prunes_scans(spark, sf0001):
     plan = plan_text(long.harmonize_long_table(spark, sf0001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "BroadcastHashJoin" in plan
-    assert "PushedFilters: [IsNotNull(provplatsmiljo), IsNotNull(media), In(art, [Abborre,Tanglake])" in plan
+    pushed = [line for line in plan.splitlines() if "PushedFilters: [" in line and "In(art, [Abborre,Tanglake])" in line]
+    years = ("GreaterThanOrEqual(provtagningsdatum,2014-)", "LessThan(provtagningsdatum,2024-)")
+    assert pushed and all(x in line for line in pushed for x in ("IsNotNull(provplatsmiljo)", "IsNotNull(media)", *years))
     # The covariate branch reads only the columns it needs.
     assert "ReadSchema: struct<provtagningsdatum:string,provplatsmiljo:string,media:string,provtagningssyfte:string,art:string,rapportkodlabb:string,ntlkemiparameterid:string,matvardetal:double>" in plan
 
