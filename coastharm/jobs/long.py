@@ -9,7 +9,7 @@ from coastharm.functions import dates, vocab
 from coastharm.functions.geo import reproject
 from coastharm.jobs.tables import Tables
 from coastharm.operators import columns
-from coastharm.operators.filters import exclude_group, exclude_purposes, filter_scope
+from coastharm.operators.filters import DEFAULT_SCOPE, Scope, exclude_group, exclude_purposes, filter_scope
 from coastharm.operators.reshape import sample_covariates, unpivot_factors
 from coastharm.plans import long as plan
 
@@ -136,7 +136,7 @@ def reproject_points_job(spark: SparkSession, folder: str) -> DataFrame:
     return reproject(pts, "e", "n")
 
 
-def harmonize_long_table(spark: SparkSession, folder: str) -> DataFrame:
+def harmonize_long_table(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The harmonised long table as a lazy plan (no export)."""
     t = Tables(spark, folder)
-    return plan.harmonize_long(t.features, t.lookup, t.factors, t.target())
+    return plan.harmonize_long(t.features, t.lookup, t.factors, t.target(), scope)

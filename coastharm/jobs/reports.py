@@ -19,26 +19,26 @@ from coastharm.session import checkpoint_root, work_dir
 SERIES_KEYS = ["station_code_SGU", "contaminant", "organ", "unit"]
 
 
-def _staged(t: Tables) -> DataFrame:
+def staged_measurements(t: Tables) -> DataFrame:
     return long_plan.stage_measurements(t.features, t.lookup)
 
 
-def _staged_units(t: Tables) -> DataFrame:
+def staged_with_units(t: Tables) -> DataFrame:
     """Staged contaminant rows with a harmonised unit (rows without one left out)."""
-    rows = exclude_group(_staged(t)).withColumn("unit", vocab.unit_label("enhet"))
+    rows = exclude_group(staged_measurements(t)).withColumn("unit", vocab.unit_label("enhet"))
     return rows.where(F.col("unit").isNotNull())
 
 
 def station_year_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.station_year_summary(exclude_group(_staged(Tables(spark, folder))))
+    return coverage.station_year_summary(exclude_group(staged_measurements(Tables(spark, folder))))
 
 
 def censoring_rate_by_substance_job(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.censoring_rate_by_substance(exclude_group(_staged(Tables(spark, folder))))
+    return coverage.censoring_rate_by_substance(exclude_group(staged_measurements(Tables(spark, folder))))
 
 
 def specimen_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.specimen_summary(_staged(Tables(spark, folder)))
+    return coverage.specimen_summary(staged_measurements(Tables(spark, folder)))
 
 
 def approx_distinct_specimens_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,42 +94,42 @@ def late_arrival_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def annual_median_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _staged_units(Tables(spark, folder))
+    rows = staged_with_units(Tables(spark, folder))
     return stats.annual_medians(rows, SERIES_KEYS).select(*SERIES_KEYS, "year", "n", "median_value")
 
 
 def theil_sen_trend_job(spark: SparkSession, folder: str) -> DataFrame:
-    medians = stats.annual_medians(_staged_units(Tables(spark, folder)), SERIES_KEYS)
+    medians = stats.annual_medians(staged_with_units(Tables(spark, folder)), SERIES_KEYS)
     return stats.theil_sen(medians, SERIES_KEYS)
 
 
 def mann_kendall_trend_job(spark: SparkSession, folder: str) -> DataFrame:
-    medians = stats.annual_medians(_staged_units(Tables(spark, folder)), SERIES_KEYS)
+    medians = stats.annual_medians(staged_with_units(Tables(spark, folder)), SERIES_KEYS)
     return stats.mann_kendall(medians, SERIES_KEYS)
 
 
 def flag_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _staged_units(Tables(spark, folder)).where(F.col("value") > 0)
+    rows = staged_with_units(Tables(spark, folder)).where(F.col("value") > 0)
     flagged = stats.flag_outliers(rows, ["contaminant", "unit", "organ"])
     return flagged.select("specimen_ID", "contaminant", "unit", "organ", "value", "z")
 
 
 def approx_concentration_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.approx_quantiles(_staged_units(Tables(spark, folder)), ["contaminant", "unit"])
+    return stats.approx_quantiles(staged_with_units(Tables(spark, folder)), ["contaminant", "unit"])
 
 
 def paired_tissue_ratios_job(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = tissue.paired_tissue_ratios(_staged(Tables(spark, folder)))
+    pairs = tissue.paired_tissue_ratios(staged_measurements(Tables(spark, folder)))
     return pairs.select(*tissue.PAIR_KEYS, "muscle", "liver", "ratio")
 
 
 def estimate_tissue_factors_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return tissue.estimate_tissue_factors(tissue.paired_tissue_ratios(_staged(t)), unpivot_factors(t.factors))
+    return tissue.estimate_tissue_factors(tissue.paired_tissue_ratios(staged_measurements(t)), unpivot_factors(t.factors))
 
 
 def fit_tissue_regression_job(spark: SparkSession, folder: str) -> DataFrame:
-    return tissue.fit_tissue_regression(tissue.paired_tissue_ratios(_staged(Tables(spark, folder))))
+    return tissue.fit_tissue_regression(tissue.paired_tissue_ratios(staged_measurements(Tables(spark, folder))))
 
 
 def specimen_sample_linkage_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +161,7 @@ def specimen_sample_linkage_job(spark: SparkSession, folder: str) -> DataFrame:
 def impute_fat_percentage_job(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted fat percentage of service samples and sheet rows that lack one."""
     t = Tables(spark, folder)
-    staged = _staged(t)
+    staged = staged_measurements(t)
     service = staged.groupBy("sample_ID").agg(
         F.min("station_code_SGU").alias("station"),
         F.min(vocab.species_english("art")).alias("species_EN"),

@@ -11,8 +11,8 @@ from coastharm.operators.columns import col
 from coastharm.operators.filters import DRY_WEIGHT_CODE, FAT_CODE
 
 
-def unpivot_factors(factors: DataFrame, species: Sequence[str] = ("perch", "eelpout"), require: str = "perch") -> DataFrame:
-    """Per-species factor columns -> (contaminant, species_EN, TC).
+def unpivot_factors(factors: DataFrame, species: Sequence[str] = ("perch", "eelpout"), require: str = "perch", ids: Sequence[str] = ("contaminant",)) -> DataFrame:
+    """Per-species factor columns -> (contaminant or other ids, species_EN, TC).
 
     Rows without a ``require`` factor are dropped first, so a factor known
     only for another species is lost, as in the source sheet handling.
@@ -20,13 +20,13 @@ def unpivot_factors(factors: DataFrame, species: Sequence[str] = ("perch", "eelp
     """
     kept = factors.where(F.col(require).isNotNull())
     long = kept.unpivot(
-        ids=["contaminant"],
+        ids=list(ids),
         values=[col(s) for s in species],
         variableColumnName="species_EN",
         valueColumnName="TC",
     )
     return long.where(F.col("TC").isNotNull()).select(
-        "contaminant", "species_EN", F.col("TC").cast("double").alias("TC")
+        *ids, "species_EN", F.col("TC").cast("double").alias("TC")
     )
 
 

@@ -52,11 +52,19 @@ def _ranked_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return joined.select(*keys, value, "__c", (F.col("__off") + F.col("__lcum")).alias("__cum"), "__n")
 
 
-def group_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median", count: str | None = None) -> DataFrame:
+def group_median(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    out: str = "median",
+    count: str | None = None,
+    extremes: tuple[str, str] | None = None,
+) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values when even).
 
     NULL values are ignored; NULL keys form their own groups.  With
-    ``count`` the group's number of non-NULL values is returned as well.
+    ``count`` the group's number of non-NULL values is returned as well, with
+    ``extremes`` (two column names) its least and greatest value.
     """
     keys = list(keys)
     ranked = _ranked_values(df, keys, value)
@@ -67,14 +75,21 @@ def group_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
     def covers(rank: Column) -> Column:
         return (start < rank) & (F.col("__cum") >= rank)
 
-    picked = ranked.where(covers(lo) | covers(hi)).groupBy(*keys).agg(
+    wanted = covers(lo) | covers(hi)
+    if extremes:
+        wanted = wanted | (start == 0) | (F.col("__cum") == F.col("__n"))
+    picked = ranked.where(wanted).groupBy(*keys).agg(
         F.max(F.when(covers(lo), F.col(value))).alias("__lo"),
         F.max(F.when(covers(hi), F.col(value))).alias("__hi"),
         F.max("__n").alias("__n"),
+        F.min(value).alias("__least"),
+        F.max(value).alias("__greatest"),
     )
     cols = [*keys, ((F.col("__lo") + F.col("__hi")) / 2).alias(out)]
     if count:
         cols.append(F.col("__n").cast("bigint").alias(count))
+    if extremes:
+        cols += [F.col("__least").alias(extremes[0]), F.col("__greatest").alias(extremes[1])]
     return picked.select(*cols)
 
 
@@ -109,36 +124,44 @@ def _pair_values(fn) -> Column:
     )
 
 
-def theil_sen(medians: DataFrame, series_keys: Sequence[str], min_years: int = 5) -> DataFrame:
-    """Median of pairwise slopes of annual medians per series (value units per year)."""
-    series = _series_arrays(medians, series_keys, min_years)
+def _with_slope(series: DataFrame) -> DataFrame:
     slopes = F.array_sort(_pair_values(lambda a, b: (b["m"] - a["m"]) / (b["y"] - a["y"])))
     series = series.withColumn("__s", slopes).withColumn("__k", F.size("__s"))
     k = F.col("__k")
     mid = F.when(
         k % 2 == 1, F.element_at("__s", ((k + 1) / 2).cast("int"))
     ).otherwise((F.element_at("__s", (k / 2).cast("int")) + F.element_at("__s", (k / 2 + 1).cast("int"))) / 2)
-    return series.select(
+    return series.withColumn("slope", mid)
+
+
+def _with_tau(series: DataFrame) -> DataFrame:
+    signs = _pair_values(lambda a, b: F.signum(b["m"] - a["m"]).cast("bigint"))
+    s = F.aggregate(signs, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    n = F.col("n_years")
+    return series.withColumn("s", s).withColumn("tau", F.col("s") / (n * (n - 1) / 2))
+
+
+def trends(medians: DataFrame, series_keys: Sequence[str], min_years: int = 5) -> DataFrame:
+    """Theil-Sen slope, Mann-Kendall S and tau of each series with enough years."""
+    return _with_tau(_with_slope(_series_arrays(medians, series_keys, min_years))).select(
         *series_keys,
         F.col("n_years").cast("int"),
         F.col("pts")[0]["y"].alias("first_year"),
         F.element_at("pts", -1)["y"].alias("last_year"),
-        mid.alias("slope"),
+        "slope",
+        "s",
+        "tau",
     )
 
 
+def theil_sen(medians: DataFrame, series_keys: Sequence[str], min_years: int = 5) -> DataFrame:
+    """Median of pairwise slopes of annual medians per series (value units per year)."""
+    return trends(medians, series_keys, min_years).drop("s", "tau")
+
+
 def mann_kendall(medians: DataFrame, series_keys: Sequence[str], min_years: int = 5) -> DataFrame:
     """Mann-Kendall S and Kendall's tau of annual medians per series."""
-    series = _series_arrays(medians, series_keys, min_years)
-    signs = _pair_values(lambda a, b: F.signum(b["m"] - a["m"]).cast("bigint"))
-    s = F.aggregate(signs, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    n = F.col("n_years")
-    return series.select(
-        *series_keys,
-        n.cast("int").alias("n_years"),
-        s.alias("s"),
-        (s / (n * (n - 1) / 2)).alias("tau"),
-    )
+    return trends(medians, series_keys, min_years).drop("first_year", "last_year", "slope")
 
 
 def flag_outliers(rows: DataFrame, keys: Sequence[str], value: str = "value", threshold: float = 3.5) -> DataFrame:

@@ -93,21 +93,24 @@ def stage_measurements(
     return staged.select(*STAGED_COLUMNS)
 
 
-def station_positions(features: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Mean WGS 84 position per station name over distinct in-scope grid positions.
+def station_positions(
+    features: DataFrame, scope: Scope = DEFAULT_SCOPE, station: str = "provplatsnamn", name: str = "station_name"
+) -> DataFrame:
+    """Mean WGS 84 position per station over distinct in-scope grid positions.
 
-    Purposes are not filtered.  Each distinct (name, e, n) counts once, so
-    duplicates are removed before the (costly) reprojection; NULL names form
-    one group.  A row missing either coordinate is ignored.
+    ``station`` is the field that tells stations apart, ``name`` its output
+    column.  Purposes are not filtered.  Each distinct (station, e, n) counts
+    once, so duplicates are removed before the (costly) reprojection; NULL
+    stations form one group.  A row missing either coordinate is ignored.
     """
     pts = (
         filter_scope(features, scope)
         .where(F.col("e").isNotNull() & F.col("n").isNotNull())
-        .select(F.col("provplatsnamn").alias("station_name"), "e", "n")
+        .select(F.col(station).alias(name), "e", "n")
         .distinct()
     )
     pts = reproject(pts, "e", "n")
-    return pts.groupBy("station_name").agg(
+    return pts.groupBy(name).agg(
         F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")
     )
 
@@ -168,13 +171,19 @@ def harmonize_long(
     fill_july_gap: bool = False,
     match_nulls: bool = True,
 ) -> DataFrame:
-    """In-scope service features -> harmonised long table of the target schema."""
+    """In-scope service features -> harmonised long table of the target schema.
+
+    ``factors`` has a column of tissue factors for each species, or is already
+    in long form (contaminant, species_EN, TC).
+    """
+    if "TC" not in factors.columns:
+        factors = unpivot_factors(factors)
     positions = station_positions(features, scope)
     staged = stage_measurements(features, lookup, scope, excluded_purposes)
     covariates = sample_covariates(staged)
     rows = recode_measurements(exclude_group(staged), fill_july_gap=fill_july_gap)
     rows = attach_sample_covariates(rows, covariates, match_nulls)
-    rows = attach_factors(rows, unpivot_factors(factors))
+    rows = attach_factors(rows, factors)
     rows = convert_tissue(rows)
     rows = attach_station_positions(rows, positions, match_nulls)
     rows = rows.where(F.col("value").isNotNull())

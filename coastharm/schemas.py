@@ -105,6 +105,13 @@ CITY_SHEET_NAME = "miljogifter_fisk_2010_2023"
 
 # Name of the factor sheet in the tissue-conversion workbooks.
 FACTOR_SHEET_NAME = "HELCOM"
+FACTOR_SHEET_SCHEMA = T.StructType(
+    [
+        T.StructField("contaminant", T.StringType()),
+        T.StructField("perch", T.DoubleType()),
+        T.StructField("eelpout", T.DoubleType()),
+    ]
+)
 
 
 def city_sheet_columns() -> list[str]:
