@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coastharm.functions import vocab
+from coastharm.functions.text import station_year_id
 from coastharm.jobs.tables import Tables
 from coastharm.operators import coverage, quality, stats, tissue
 from coastharm.operators.filters import FAT_CODE, exclude_group
 from coastharm.operators.graph import connected_components
 from coastharm.operators.imputation import impute_fat
+from coastharm.operators.joins import null_safe_left_join
 from coastharm.operators.reshape import unpivot_factors
 from coastharm.plans import long as long_plan
-from coastharm.plans import wide as wide_plan
 from coastharm.session import checkpoint_root, work_dir
 
 SERIES_KEYS = ["station_code_SGU", "contaminant", "organ", "unit"]
@@ -46,18 +47,13 @@ def approx_distinct_specimens_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def validate_measurements_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine failing rows with their reasons, in one pass over the features.
-
-    Accepted and quarantined rows are written together, split by a ``status``
-    folder, so the rules are evaluated once per row.  Accepted rows are read
-    back unchanged from ``status=accepted``.
-    """
+    """Write accepted rows unchanged and quarantine failing rows with their reasons."""
     t = Tables(spark, folder)
-    annotated = quality.with_reasons(t.features, t.lookup)
-    status = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("quarantine"))
+    accepted, failing = quality.split_valid(t.features, t.lookup)
     out = work_dir(spark, "validate_measurements")
-    annotated.withColumn("status", status).write.partitionBy("status").parquet(out)
-    return spark.read.parquet(out).where(F.col("status") == "quarantine").select("feature_id", "fetched_at", "reasons")
+    accepted.write.parquet(f"{out}/accepted")
+    failing.select("feature_id", "fetched_at", "reasons").write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def unmatched_parameter_codes_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +145,7 @@ def specimen_sample_linkage_job(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("node").startswith("0")).alias("specimens"),
         F.count_if(F.col("node").startswith("1")).alias("samples"),
     )
-    specimens = comp.where(F.col("node").startswith("0")).join(sizes, "component")
+    specimens = null_safe_left_join(comp.where(F.col("node").startswith("0")), sizes, "component")
     return specimens.select(
         F.substring("node", 2, 1 << 30).alias("provkodoriginal"),
         F.substring("component", 2, 1 << 30).alias("component"),
@@ -159,22 +155,27 @@ def specimen_sample_linkage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_fat_percentage_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted fat percentage of service samples and sheet rows that lack one."""
+    """Predicted fat percentage of service samples and sheet rows that lack one.
+
+    Service rows without a sample id count as one sample for each specimen.
+    Sheet rows have no sample id; their specimen id is the station and year.
+    """
     t = Tables(spark, folder)
     staged = staged_measurements(t)
-    service = staged.groupBy("sample_ID").agg(
+    service = staged.groupBy("sample_ID", F.when(F.col("sample_ID").isNull(), F.col("specimen_ID")).alias("specimen_ID")).agg(
         F.min("station_code_SGU").alias("station"),
         F.min(vocab.species_english("art")).alias("species_EN"),
         F.min("year").alias("year"),
         F.avg(F.when(F.col("contaminant_code_SGU") == FAT_CODE, F.col("value"))).alias("fat_percentage"),
-    ).where(F.col("sample_ID").isNotNull()).withColumn("source", F.lit("service"))
-    sheet = wide_plan.narrow_fish_sheet(t.fish_sheet, ordered=False).select(
+    ).withColumn("source", F.lit("service"))
+    sheet = t.fish_sheet.select(
         F.lit("city_sheet").alias("source"),
-        F.col("specimen_ID").alias("sample_ID"),
+        F.lit(None).cast("string").alias("sample_ID"),
+        station_year_id("lokal", "ar").alias("specimen_ID"),
         F.col("lokal").alias("station"),
-        F.lit("perch").alias("species_EN"),
+        F.coalesce(vocab.species_english(F.initcap("art")), F.lower("art")).alias("species_EN"),
         F.col("ar").try_cast("int").alias("year"),
-        F.col("fetthalt_muskel").alias("fat_percentage"),
+        F.nanvl("fetthalt_muskel", F.lit(None).cast("double")).alias("fat_percentage"),
     )
     samples = service.select(*sheet.columns).unionByName(sheet)
     return impute_fat(samples)

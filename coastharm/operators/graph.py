@@ -4,8 +4,8 @@ The alternating large-star / small-star algorithm (Kiveris, Lattanzi,
 Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
 Beyond", SoCC 2014) converges in O(log^2 n) rounds and never gathers a
 component or a node's neighbourhood in one place: every round is a
-min-aggregation per node plus a join of edges with those minima.  The edges
-of a hub node meet in one task of that join.  Each round's edge set is checkpointed to the shared
+min-aggregation per node plus a join of edges with those minima, in which
+adaptive execution can split the edges of a hub node.  Each round's edge set is checkpointed to the shared
 checkpoint folder to cut the lineage.
 """
 
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coastharm.operators.joins import null_safe_left_join
+
 
 def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -22,14 +24,15 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     d = _both_directions(edges)
     mins = d.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    out = d.where(F.col("b") > F.col("a")).join(mins, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    out = d.where(F.col("b") > F.col("a"))
+    out = null_safe_left_join(out, mins, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return out.distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     d = _both_directions(edges).where(F.col("b") < F.col("a"))
     mins = d.groupBy("a").agg(F.min("b").alias("m"))
-    j = d.join(mins, "a")
+    j = null_safe_left_join(d, mins, "a")
     out = j.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
         mins.select("a", F.col("m").alias("b"))
     )
@@ -45,9 +48,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     e = e.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # Edges are distinct, so equal counts and no new edge mean equal sets.
+        same = nxt.count() == e.count() and nxt.join(e, ["a", "b"], "left_anti").isEmpty()
         e = nxt
-        if changed == 0:
+        if same:
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -27,7 +27,8 @@ def impute_fat(samples: DataFrame, min_support: int = 3, levels: Sequence[tuple[
     """Predict ``fat_percentage`` where it is missing.
 
     ``samples`` has one row per sample: source, sample_ID, station,
-    species_EN, year and fat_percentage (NULL or non-positive when missing).
+    species_EN, year and fat_percentage (NULL or non-positive when missing);
+    further columns are kept.  The overall mean needs no minimum support.
     Returns the samples that lacked a value with the predicted value, the
     level used and the number of observed samples behind it.
     """
@@ -39,7 +40,7 @@ def impute_fat(samples: DataFrame, min_support: int = 3, levels: Sequence[tuple[
         part_keys = ["source", *keys]
         means = observed.groupBy(*part_keys).agg(
             F.avg("fat_percentage").alias("__mean"), F.count(F.lit(1)).alias("__support")
-        ).where(F.col("__support") >= min_support)
+        ).where(F.col("__support") >= (min_support if keys else 1))
         renamed = means.select(*[F.col(k).alias(f"__k_{k}") for k in part_keys], "__mean", "__support")
         cond = None
         for k in part_keys:
@@ -55,6 +56,6 @@ def impute_fat(samples: DataFrame, min_support: int = 3, levels: Sequence[tuple[
             }
         ).drop(*[f"__k_{k}" for k in part_keys], "__mean", "__support")
     return out.select(
-        "source", "sample_ID", "station", "species_EN", "year",
+        *missing.columns,
         F.col("predicted").alias("fat_percentage"), "method", "support",
     )

@@ -1,10 +1,7 @@
-"""Join helpers: size-checked broadcasts and NULL-matching left joins.
+"""Join helpers: joins with dimension tables and NULL-matching left joins.
 
-Dimension tables (substance lookup, tissue factors) are broadcast only after
-their row count is checked against a limit; a larger table falls back to a
-shuffle join that adaptive execution may still turn into a broadcast from
-measured sizes.  Tables derived from the facts (covariates per sample,
-positions per station) are never hinted: their size grows with the data.
+No join carries a hint.  Spark broadcasts a side whose measured bytes are
+below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both otherwise.
 """
 
 from __future__ import annotations
@@ -12,18 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension table that is broadcast: a few tens of MB at the widths of
-# the lookup and factor tables, far below executor memory.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when the table has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def null_safe_left_join(left: DataFrame, right: DataFrame, key: str, match_nulls: bool = True) -> DataFrame:
     """Left join on ``key`` where a NULL key matches the right side's NULL key.
@@ -43,11 +28,11 @@ def null_safe_left_join(left: DataFrame, right: DataFrame, key: str, match_nulls
     return left.join(renamed, cond, "left").drop("__right_key")
 
 
-def left_join_dimension(left: DataFrame, dim: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def left_join_dimension(left: DataFrame, dim: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join a small dimension table on exact, non-NULL keys."""
-    return left.join(broadcast_checked(dim, max_rows), on=list(keys), how="left")
+    return left.join(dim, on=list(keys), how="left")
 
 
-def inner_join_dimension(left: DataFrame, dim: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def inner_join_dimension(left: DataFrame, dim: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join a small dimension table (a left join followed by dropping misses)."""
-    return left.join(broadcast_checked(dim, max_rows), on=list(keys), how="inner")
+    return left.join(dim, on=list(keys), how="inner")

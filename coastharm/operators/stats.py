@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coastharm.operators.joins import broadcast_checked
 from coastharm.session import work_dir
 
 
@@ -169,8 +168,7 @@ def flag_outliers(rows: DataFrame, keys: Sequence[str], value: str = "value", th
 
     z = (x - median) / (1.4826 * MAD) per group; groups with MAD 0 flag
     nothing.  The per-group medians have one row per group and are joined
-    back null-safely (a NULL organ is a group of its own), broadcast after a
-    row-count check so that a hot group is not shuffled into one task.
+    back null-safely (a NULL organ is a group of its own).
     """
     keys = list(keys)
     logged = rows.withColumn("__x", F.log(F.col(value)))
@@ -190,7 +188,7 @@ def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Dat
     for k in keys:
         c = rows[k].eqNullSafe(renamed[f"__g_{k}"])
         cond = c if cond is None else cond & c
-    return rows.join(broadcast_checked(renamed), cond, "inner").drop(*[f"__g_{k}" for k in keys])
+    return rows.join(renamed, cond, "inner").drop(*[f"__g_{k}" for k in keys])
 
 
 def approx_quantiles(rows: DataFrame, keys: Sequence[str], value: str = "value", probs: Sequence[float] = (0.1, 0.5, 0.9), accuracy: int = 10000) -> DataFrame:

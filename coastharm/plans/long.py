@@ -8,8 +8,7 @@ The source feeds three branches that are joined back together:
   laboratory sample;
 * measurements: staged contaminant rows, recoded, converted and enriched.
 
-The dimensions (substance lookup, tissue factors) are broadcast behind a
-size check; the two derived branches are aggregated before they are joined,
+The dimensions (substance lookup, tissue factors) are small; the two derived branches are aggregated before they are joined,
 so only one row per station name or sample crosses the shuffle.
 """
 
@@ -63,7 +62,7 @@ def stage_measurements(
     """Scope, purpose filter, renaming, date parts and substance lookup.
 
     Filters run before the projection so they reach the Parquet scan; the
-    lookup is a broadcast inner join (unmatched codes are dropped).
+    lookup is an inner join (unmatched codes are dropped).
     """
     rows = exclude_purposes(filter_scope(features, scope), excluded_purposes)
     rows = rows.where(F.col("matvardetal").isNotNull() & ~F.isnan("matvardetal"))

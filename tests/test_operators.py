@@ -332,11 +332,14 @@ def test_fat_imputation_beats_the_overall_mean_on_held_out_samples(spark):
             truth[sid] = fat
         rows.append(("service", sid, station, species, year, None if held_out else fat))
     rows.append(("service", "lonely", "s9", "pike", 2015, None))
+    # The only observed sample of its source still serves as the overall mean.
+    rows += [("sheet", "one", "s1", "perch", 2015, 2.5), ("sheet", "two", "s2", "pike", 2016, None)]
     df = spark.createDataFrame(rows, "source string, sample_ID string, station string, species_EN string, year int, fat_percentage double")
     got = {r.sample_ID: r for r in impute_fat(df).collect()}
-    assert set(got) == set(truth) | {"lonely"}
+    assert set(got) == set(truth) | {"lonely", "two"}
+    assert (got["two"].fat_percentage, got["two"].method, got["two"].support) == (2.5, "overall", 1)
     assert got["lonely"].method == "overall" and got["lonely"].fat_percentage is not None
-    observed = [r[5] for r in rows if r[5] is not None]
+    observed = [r[5] for r in rows if r[0] == "service" and r[5] is not None]
     overall = sum(observed) / len(observed)
     model_error = sum(abs(got[s].fat_percentage - t) for s, t in truth.items()) / len(truth)
     baseline_error = sum(abs(overall - t) for t in truth.values()) / len(truth)
