@@ -54,7 +54,8 @@ def queue(
     is taken: none, one, or more when it repeats.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, share, repeats)
+    # Written first, so that Spark knows how small the table is before it plans to shuffle whole documents by source.
+    targets = written(source_targets(sizes, weights, share, repeats), "targets")
     order = F.xxhash64(F.lit(seed), "doc_id")
     placed = (
         sized.withColumnRenamed("source", "own_source")
