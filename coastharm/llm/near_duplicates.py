@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coastharm.llm.shared_keys import shared_keys
-from coastharm.llm.tables import written
+from coastharm.llm.tables import scratch_folder, written
 from coastharm.llm.text_arrays import LOWER, SPACED_WORD, blocks, gram_hashes, mix, span_hashes, word_bounds
 from coastharm.operators.graph import connected_components
 from coastharm.session import ship_package
@@ -168,36 +168,26 @@ def components_of(members: DataFrame, links: DataFrame) -> DataFrame:
     return written(both, "components")
 
 
-def link(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id, the least doc_id reachable over links.
-
-    Words are parted by ASCII white space and compared without regard to A-Z
-    case.  A text of fewer than five words has one shingle, all its words.  NULL
-    and wordless texts have none and link with nothing.  Documents with equal
-    sets are linked through the first of them, so copies are never paired.
+def linked_components(documents: DataFrame, firsts: DataFrame, scratch: str) -> DataFrame:
+    """doc_id and component of those ``firsts`` (doc_id, n) that may have a partner.
 
     All candidates with a shingle in common are first compared with one of them,
     that with the fewest rarer shingles.  In a group of edited copies this is the
     least edited one, which joins most of them.  Then the candidate pairs that are
-    not yet in one component are compared, so no link is lost.  Repeated rows give repeated rows.
+    not yet in one component are compared, so no link is lost.
     """
-    ship_package(documents.sparkSession)
-    keyed = written(
-        documents.select("doc_id", "text").mapInArrow(set_keys, "doc_id long, n_shingles long, set_key long"), "shingle-sets"
-    )
-    classes = keyed.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    firsts = classes.select(F.col("first_id").alias("doc_id"), F.col("n_shingles").alias("n"))
-    members = written(with_partners(documents, firsts), "members")
+    members = written(with_partners(documents, firsts), "members", scratch)
     sets = written(
         documents.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, shingles array<long>"),
         "whole-sets",
+        scratch,
     )
-    rare = written(rare_shingles(members, sets), "rare-shingles")
+    rare = written(rare_shingles(members, sets), "rare-shingles", scratch)
 
     member = F.struct("doc_id", "n", "place")
     pivots = rare.groupBy("key").agg(F.min_by(member, F.struct(F.col("place") / F.col("n"), F.col("doc_id"))).alias("pivot"))
     stars = rare.join(pivots, "key").select("doc_id", "n", "place", *[F.col(f"pivot.{c}").alias(f"other_{c}") for c in ("doc_id", "n", "place")])
-    links = written(similar(linkable(stars), sets), "links")
+    links = written(similar(linkable(stars), sets), "links-to-pivots", scratch)
 
     placed = rare.join(components_of(members, links), "doc_id")
     main = placed.groupBy("key").agg(
@@ -209,8 +199,27 @@ def link(documents: DataFrame) -> DataFrame:
     outside = placed.join(main.where("low < high"), "key").where("component != main").drop("main", "low", "high")
     every = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component")])
     rest = outside.join(every, (outside["key"] == every["key"]) & (F.col("component") != F.col("other_component")) & may_link())
-    more = written(similar(linkable(rest), sets), "links")
-    components = components_of(members, links.unionByName(more))
+    more = written(similar(linkable(rest), sets), "other-links", scratch)
+    return components_of(members, links.unionByName(more))
+
+
+def link(documents: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id, the least doc_id reachable over links.
+
+    Words are parted by ASCII white space and compared without regard to A-Z
+    case.  A text of fewer than five words has one shingle, all its words.  NULL
+    and wordless texts have none and link with nothing.  Documents with equal
+    sets are linked through the first of them, so copies are never paired.
+    Repeated rows give repeated rows.
+    """
+    ship_package(documents.sparkSession)
+    keyed = written(
+        documents.select("doc_id", "text").mapInArrow(set_keys, "doc_id long, n_shingles long, set_key long"), "shingle-sets"
+    )
+    classes = keyed.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
+    firsts = classes.select(F.col("first_id").alias("doc_id"), F.col("n_shingles").alias("n"))
+    with scratch_folder(documents.sparkSession) as scratch:
+        components = linked_components(documents, firsts, scratch)
     return (
         keyed.join(classes, ["set_key", "n_shingles"], "left")
         .join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
