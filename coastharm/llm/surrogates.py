@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,23 @@ GAP = r"[^\p{L}\p{N}\n]{0,5}"
 PHONE = rf"(?<![\p{{L}}\p{{N}}])(?:\+[0-9]{{1,3}}{GAP})?(?:\([0-9]{{3}}\){GAP}|[0-9]{{3}}[-. ])[0-9]{{3}}[-. ][0-9]{{4}}(?![0-9])"
 BYTE = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.])(?:{BYTE}\.){{3}}{BYTE}(?![0-9]|\.[0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+#: How card numbers are written, the most telling ways first; the last is any grouping.
+CARDS = (
+    r"(?:[0-9]{4}[ -]){3}[0-9]{4}",
+    r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
+    r"[0-9]{13,19}",
+    r"(?:[0-9]{4}[ -]){4}[0-9]{3}",
+    r"(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}",
+)
+#: Neighbouring numbers with all between them, and a letter right before.  They end before an e-mail address or a
+#: hexadecimal string; ``numbers_in`` tells which cards, phones and addresses they hold.
+NUMBERS = r"\p{L}?[+(.]{0,2}[0-9][^\p{L}\n@]{5,}(?<=[0-9])(?![0-9]|[A-Za-z0-9._%+-]{0,64}+@|[0-9A-Fa-f]{16})"
 #: Titles that tell a person's gender, and the name after them.
 MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин)"
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)"
 PERSON = rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-KINDS = (("email", EMAIL), ("secret", SECRET), ("phone", PHONE), ("address", ADDRESS), ("card", CARD), ("person", PERSON))
-ANY = "|".join(pattern for _, pattern in KINDS)
+TITLE = rf"^(?:{MALE}|{FEMALE})\.? "
+ANY = "|".join((EMAIL, SECRET, PERSON, NUMBERS))
 
 #: First digits of payment card numbers.
 ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)"
@@ -90,30 +102,60 @@ def surrogate(kind: Column, canon: Column, key: str, attempt: int) -> Column:
     )
 
 
-def parts_of(entity: Column) -> Column:
-    """(kind, canon, own) for each replaced part of an entity; canon is alike however it is written.
+def _part(kind: str | Column | None, canon: Column, own: Column) -> Column:
+    kind = kind if isinstance(kind, Column) else F.lit(kind).cast("string")
+    return F.struct(kind.alias("kind"), canon.alias("canon"), own.alias("own"))
 
-    A person has up to two parts, so a family name stays the same for everyone
-    who bears it.  Long numbers that are no card numbers have none.
-    """
-    digits = F.regexp_replace(entity, "[^0-9]", "")
-    part = lambda kind, canon: F.array(F.struct(F.lit(kind).alias("kind"), canon.alias("canon"), entity.alias("own")))
-    names = F.slice(F.split(entity, " "), 2, 2)
-    gender = F.when(entity.rlike(f"^{FEMALE}"), "female").otherwise("male")
+
+def _cut(text: Column, pattern: str | Column, between: Callable[[Column], Column], match: Callable[[Column], Column]) -> Column:
+    """The parts that ``between`` and ``match`` make of a text's matches and of what is between them, in order."""
+    pattern = pattern if isinstance(pattern, Column) else F.lit(pattern)
+    parts = F.zip_with(
+        F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, found: F.concat(between(gap), F.array(match(found)))
+    )
+    return F.filter(F.flatten(parts), lambda part: part["own"].isNotNull())
+
+
+def _kept(text: Column) -> Column:
+    return F.array(_part(None, F.lit(None).cast("string"), text))
+
+
+def _digits_of(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def numbers_in(text: Column) -> Column:
+    """Parts of neighbouring numbers: those that pass the card check first, then phones and addresses in the rest."""
+    ways = [F.regexp_extract_all(text, F.lit(rf"(?<![0-9])(?=({way})(?![0-9]))"), F.lit(1)) for way in CARDS]
+    cards = F.filter(F.concat(*ways), lambda x: valid_number(_digits_of(x)) & _digits_of(x).rlike(ISSUERS))
+    card = F.when(F.size(cards) > 0, F.concat(F.lit("(?<![0-9])(?:"), F.array_join(cards, "|"), F.lit(")(?![0-9])"))).otherwise("(?!)")
+    is_address = lambda x: x.rlike(f"^{ADDRESS}$")
+    other = lambda x: _part(F.when(is_address(x), "address").otherwise("phone"), F.when(is_address(x), x).otherwise(_digits_of(x)), x)
+    return _cut(text, card, lambda gap: _cut(gap, f"{ADDRESS}|{PHONE}", _kept, other), lambda x: _part("card", _digits_of(x), x))
+
+
+def people_in(text: Column) -> Column:
+    """Parts of a title and the names after it; a family name stays the same for everyone who bears it."""
+    title = F.regexp_extract(text, TITLE, 0)
+    gender = F.when(text.rlike(f"^{FEMALE}"), "female").otherwise("male")
+    names = F.split(F.substr(text, F.char_length(title) + 1), " ")
     people = F.transform(
-        names,
-        lambda name, i: F.struct(
-            F.when(i == F.size(names) - 1, "family").otherwise(gender).alias("kind"), F.lower(name).alias("canon"), name.alias("own")
-        ),
+        names, lambda name, i: F.array(_part(F.when(i == F.size(names) - 1, "family").otherwise(gender), F.lower(name), name), _kept(F.lit(" "))[0])
     )
+    return F.concat(_kept(title), F.slice(F.flatten(people), 1, 2 * F.size(names) - 1))
+
+
+def parts_of(entity: Column) -> Column:
+    """(kind, canon, own) for each part of an entity, in order; canon is alike however it is written.
+
+    Parts without a kind stay as they are.
+    """
     whole = lambda pattern: entity.rlike(f"^(?:{pattern})$")
     return (
-        F.when(whole(EMAIL), part("email", F.lower(entity)))
-        .when(whole(ADDRESS), part("address", entity))
-        .when(whole(PHONE), part("phone", digits))
-        .when(whole(PERSON), people)
-        .when(whole(CARD), F.when(valid_number(digits) & digits.rlike(ISSUERS), part("card", digits)))
-        .otherwise(part("secret", F.when(entity.rlike("^[0-9A-F]+$"), F.lower(entity)).otherwise(entity)))
+        F.when(whole(EMAIL), F.array(_part("email", F.lower(entity), entity)))
+        .when(whole(PERSON), people_in(entity))
+        .when(whole(NUMBERS), numbers_in(entity))
+        .otherwise(F.array(_part("secret", F.when(entity.rlike("^[0-9A-F]+$"), F.lower(entity)).otherwise(entity), entity)))
     )
 
 
@@ -168,22 +210,24 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     """
     text_id = [F.xxhash64("text").alias("_one"), F.xxhash64(F.lit(1), "text").alias("_two")]
     ids = ["_one", "_two"]
-    found = written(
-        documents.select(*text_id, F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("entities")).where("size(entities) > 0"),
-        "entities",
-    )
+    found = written(documents.select(*text_id, F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("entities")), "entities")
+    found = found.where("size(entities) > 0")
     entities = found.select(F.explode("entities").alias("entity")).distinct()
     parts = written(
         entities.select("entity", F.posexplode(parts_of(F.col("entity"))).alias("at", "part")).select("entity", "at", "part.*"), "parts"
     )
-    surrogates = assign(parts.select("kind", "canon").distinct(), key)
-    title = F.regexp_extract("entity", rf"^(?:{MALE}|{FEMALE})\.? ", 0)
+    surrogates = assign(parts.where("kind is not null").select("kind", "canon").distinct(), key)
+    of_person = F.col("kind").isin("male", "female", "family")
     new = (
-        parts.join(surrogates, ["kind", "canon"])
-        .withColumn("new", rendered(F.col("kind"), F.col("own"), F.col("surrogate")))
+        parts.join(surrogates, ["kind", "canon"], "left")
+        .withColumn("new", F.coalesce(rendered(F.col("kind"), F.col("own"), F.col("surrogate")), "own"))
         .groupBy("entity")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "new"))).alias("new"))
-        .select("entity", F.concat(title, F.array_join(F.transform("new", lambda x: x["new"]), " ")).alias("new"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("at", "new"))).alias("new"),
+            (F.count_if(F.col("kind").isNotNull() & ~of_person) + F.max(F.coalesce(of_person, F.lit(False)).cast("int"))).alias("many"),
+        )
+        .where("many > 0")
+        .select("entity", "many", F.array_join(F.transform("new", lambda x: x["new"]), "").alias("new"))
     )
     fillings = (
         found.groupBy(*ids)
@@ -193,7 +237,7 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
         .groupBy(*ids)
         .agg(
             F.transform(F.sort_array(F.collect_list(F.struct("at", F.coalesce("new", "entity").alias("new")))), lambda x: x["new"]).alias("_new"),
-            F.count("new").alias("_many"),
+            F.sum("many").alias("_many"),
         )
         .where("_many > 0")
     )
