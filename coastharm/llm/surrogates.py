@@ -17,6 +17,15 @@ SECRET = (
 )
 GAP = r"[^\p{L}\p{N}\n]{0,5}"
 PHONE = rf"(?<![\p{{L}}\p{{N}}])(?:\+[0-9]{{1,3}}{GAP})?(?:\([0-9]{{3}}\){GAP}|[0-9]{{3}}[-. ])[0-9]{{3}}[-. ][0-9]{{4}}(?![0-9])"
+#: A plus sign or 00 and 8 to 15 digits in any grouping; countries with one length of number end at it.
+_NEXT = r"[ ()./\u00A0\u202F-]{0,3}[0-9]"
+INTERNATIONAL = rf"(?:\+|(?<![\p{{L}}\p{{N}}])00[ ]?)\(?(?:1(?:{_NEXT}){{10}}|3[34](?:{_NEXT}){{9}}|[1-9](?:{_NEXT}){{7,14}})(?![0-9])"
+#: French, Spanish and German numbers as written within their countries; round millions are amounts.
+NATIONAL = (
+    r"(?<![\p{L}\p{N}]|[0-9][-./])(?:0[1-9](?:[ .\u00A0\u202F-]?[0-9]{2}){4}"
+    r"|(?![0-9]{3} ?000 ?000)[6-9][0-9]{2}(?:(?:[ -]?[0-9]{3}){2}|(?:[ -]?[0-9]{2}){3})|[89][0-9][ -][0-9]{3}[ -][0-9]{2}[ -][0-9]{2}"
+    r"|\(?0[1-9][0-9]{1,3}\)?[ /-]{0,3}[0-9]{2}(?:[ -]?[0-9]){3,8})(?![0-9])"
+)
 BYTE = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.])(?:{BYTE}\.){{3}}{BYTE}(?![0-9]|\.[0-9])"
 #: How card numbers are written, the most telling ways first; the last is any grouping.
@@ -82,6 +91,7 @@ def surrogate(kind: Column, canon: Column, key: str, attempt: int) -> Column:
     """The ``attempt``-th surrogate of an entity; only holders of ``key`` can tell which it is."""
     digest = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(attempt), kind, canon), 256)
     length = F.char_length(canon)
+    kept = F.greatest(length - 8, F.lit(2))  # a phone number's country or area
     body = F.concat(F.regexp_extract(canon, ISSUERS, 0), _digits(digest), _digits(digest, 20))
     card = lambda check: F.concat(F.substr(body, F.lit(1), length - 1), check)
     byte = lambda at, low, many: (F.conv(F.substring(digest, at, 4), 16, 10).cast("int") % many + low).cast("string")
@@ -91,7 +101,8 @@ def surrogate(kind: Column, canon: Column, key: str, attempt: int) -> Column:
         .when(kind == "secret", F.when(canon.rlike("^[0-9a-f]{8,192}$"), hexadecimal).otherwise(_disguised(canon, digest)))
         .when(
             kind == "phone",
-            F.concat(F.substr(canon, F.lit(1), length - 10), byte(1, 2, 8), F.substring(_digits(digest, 5), 10, 9)),
+            F.when(canon.rlike("^1?[2-9][0-9]{9}$"), F.concat(F.substr(canon, F.lit(1), length - 10), byte(1, 2, 8), F.substring(_digits(digest, 5), 10, 9)))
+            .otherwise(F.concat(F.substr(canon, F.lit(1), kept), F.substr(_digits(digest, 5), F.lit(19) - length + kept, length - kept))),
         )
         .when(kind == "address", F.concat_ws(".", byte(1, 1, 223), byte(5, 0, 256), byte(9, 0, 256), byte(13, 1, 254)))
         .when(
@@ -131,7 +142,7 @@ def numbers_in(text: Column) -> Column:
     card = F.when(F.size(cards) > 0, F.concat(F.lit("(?<![0-9])(?:"), F.array_join(cards, "|"), F.lit(")(?![0-9])"))).otherwise("(?!)")
     is_address = lambda x: x.rlike(f"^{ADDRESS}$")
     other = lambda x: _part(F.when(is_address(x), "address").otherwise("phone"), F.when(is_address(x), x).otherwise(_digits_of(x)), x)
-    return _cut(text, card, lambda gap: _cut(gap, f"{ADDRESS}|{PHONE}", _kept, other), lambda x: _part("card", _digits_of(x), x))
+    return _cut(text, card, lambda gap: _cut(gap, f"{ADDRESS}|{PHONE}|{INTERNATIONAL}|{NATIONAL}", _kept, other), lambda x: _part("card", _digits_of(x), x))
 
 
 def people_in(text: Column) -> Column:
