@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from coastharm.llm.tables import written
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-#: Values after a secret's name, and long hexadecimal strings of letters and digits.
+#: A secret's name, also within a longer one, and what parts it from its value.
+NAMED = r"(?=[pstaPSTA])(?i:password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key)(?:[A-Z_-][A-Za-z0-9_-]{0,60}+)?"
+GIVEN = rf"{NAMED}[\"']?[ \t]{{0,3}}(?::=|=>|[=:])[ \t]{{0,3}}(?:(?:Bearer|Basic) )?"
+#: The value up to its closing quote or white space.  Without an equals sign or colon it has eight characters and a digit.
 SECRET = (
-    r"(?<=(?i:password|passwd|secret|token|api_key|apikey)[ =:\"']{1,5})(?<![A-Za-z0-9+/_-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9+/_-]{8,}"
-    r"|(?<![A-Za-z0-9])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}(?![A-Za-z0-9])"
+    rf"{GIVEN}(?:\"(?=[^\"\n]*[\p{{L}}\p{{N}}])[^\"\n]{{4,}}+\"|'(?=[^'\n]*[\p{{L}}\p{{N}}])[^'\n]{{4,}}+'|[\"']?(?=[^\s\"']*[\p{{L}}\p{{N}}])[^\s\"']\S{{3,}})"
+    rf"|{NAMED}[ \"']{{1,5}}(?=[^\s\"']*[0-9])[^\s\"']{{8,}}"
 )
+#: Long hexadecimal strings of letters and digits.
+HEXADECIMAL = r"(?<![A-Za-z0-9])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}(?![A-Za-z0-9])"
 GAP = r"[^\p{L}\p{N}\n]{0,5}"
 PHONE = rf"(?<![\p{{L}}\p{{N}}])(?:\+[0-9]{{1,3}}{GAP})?(?:\([0-9]{{3}}\){GAP}|[0-9]{{3}}[-. ])[0-9]{{3}}[-. ][0-9]{{4}}(?![0-9])"
 #: A plus sign or 00 and 8 to 15 digits in any grouping; countries with one length of number end at it.
@@ -44,7 +49,7 @@ MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин)"
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)"
 PERSON = rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 TITLE = rf"^(?:{MALE}|{FEMALE})\.? "
-ANY = "|".join((EMAIL, SECRET, PERSON, NUMBERS))
+ANY = "|".join((EMAIL, SECRET, HEXADECIMAL, PERSON, NUMBERS))
 
 #: First digits of payment card numbers.
 ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)"
@@ -69,8 +74,8 @@ def _disguised(text: Column, digest: Column) -> Column:
     )
     change = lambda c, i: (
         F.when(c.rlike("[0-9]"), chosen("0123456789", i))
-        .when(c.rlike("[a-z]"), chosen("abcdefghijklmnopqrstuvwxyz", i))
-        .when(c.rlike("[A-Z]"), chosen("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i))
+        .when(c.rlike(r"\p{Lu}"), chosen("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i))
+        .when(c.rlike(r"\p{L}"), chosen("abcdefghijklmnopqrstuvwxyz", i))
         .otherwise(c)
     )
     return F.array_join(F.transform(F.split(text, ""), change), "")
@@ -98,7 +103,7 @@ def surrogate(kind: Column, canon: Column, key: str, attempt: int) -> Column:
     hexadecimal = F.substr(F.concat(digest, F.sha2(digest, 256), F.sha2(F.reverse(digest), 256)), F.lit(1), length)
     return (
         F.when(kind == "email", F.concat(_disguised(F.regexp_replace(canon, r"\.[^.]*$", ""), digest), F.lit(".example")))
-        .when(kind == "secret", F.when(canon.rlike("^[0-9a-f]{8,192}$"), hexadecimal).otherwise(_disguised(canon, digest)))
+        .when(kind == "secret", F.when(canon.rlike("^[0-9a-f]{8,192}$"), hexadecimal).otherwise(F.concat(_disguised(canon, digest), F.substring(digest, 1, attempt))))
         .when(
             kind == "phone",
             F.when(canon.rlike("^1?[2-9][0-9]{9}$"), F.concat(F.substr(canon, F.lit(1), length - 10), byte(1, 2, 8), F.substring(_digits(digest, 5), 10, 9)))
@@ -145,6 +150,18 @@ def numbers_in(text: Column) -> Column:
     return _cut(text, card, lambda gap: _cut(gap, f"{ADDRESS}|{PHONE}|{INTERNATIONAL}|{NATIONAL}", _kept, other), lambda x: _part("card", _digits_of(x), x))
 
 
+def secret_in(text: Column) -> Column:
+    """Parts of a secret with its name: the value without quotes and the punctuation after it."""
+    name = F.regexp_extract(text, rf"^(?:{GIVEN}|{NAMED}[ \"']{{1,5}})[\"']?", 0)
+    rest = F.substr(text, F.char_length(name) + 1)
+    value = F.regexp_replace(rest, r"[^\p{L}\p{N}]+$", "")
+    return F.concat(_kept(name), F.array(_secret(value)), _kept(F.substr(rest, F.char_length(value) + 1)))
+
+
+def _secret(value: Column) -> Column:
+    return _part("secret", F.when(value.rlike("^[0-9A-F]+$"), F.lower(value)).otherwise(value), value)
+
+
 def people_in(text: Column) -> Column:
     """Parts of a title and the names after it; a family name stays the same for everyone who bears it."""
     title = F.regexp_extract(text, TITLE, 0)
@@ -164,9 +181,10 @@ def parts_of(entity: Column) -> Column:
     whole = lambda pattern: entity.rlike(f"^(?:{pattern})$")
     return (
         F.when(whole(EMAIL), F.array(_part("email", F.lower(entity), entity)))
+        .when(whole(HEXADECIMAL), F.array(_secret(entity)))
         .when(whole(PERSON), people_in(entity))
         .when(whole(NUMBERS), numbers_in(entity))
-        .otherwise(F.array(_part("secret", F.when(entity.rlike("^[0-9A-F]+$"), F.lower(entity)).otherwise(entity), entity)))
+        .otherwise(secret_in(entity))
     )
 
 
