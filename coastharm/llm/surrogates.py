@@ -47,7 +47,10 @@ NUMBERS = r"\p{L}?[+(.]{0,2}[0-9][^\p{L}\n@]{5,}(?<=[0-9])(?![0-9]|[A-Za-z0-9._%
 #: Titles that tell a person's gender, and the name after them.
 MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин)"
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)"
-PERSON = rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+#: A name with inner capitals, hyphens and apostrophes, and the small words and initials that may stand before one.
+NAME = r"\p{Lu}[\p{L}\p{M}]+(?:['’-]\p{Lu}[\p{L}\p{M}]*)*|\p{Lu}['’]\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]*)*"
+BEFORE_NAME = r"(?:(?:von|vom|van|zu|zur|der|den|de|del|du|des|di|da|la|las|le|los|y) |d['’]|\p{Lu}\. ?){0,4}"
+PERSON = rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.? {BEFORE_NAME}(?:{NAME})(?: {BEFORE_NAME}(?:{NAME})){{0,3}}"
 TITLE = rf"^(?:{MALE}|{FEMALE})\.? "
 ANY = "|".join((EMAIL, SECRET, HEXADECIMAL, PERSON, NUMBERS))
 
@@ -165,22 +168,38 @@ def _secret(value: Column) -> Column:
 def people_in(text: Column) -> Column:
     """Parts of a title and the names after it; a family name stays the same for everyone who bears it."""
     title = F.regexp_extract(text, TITLE, 0)
+    names = F.substr(text, F.char_length(title) + 1)
     gender = F.when(text.rlike(f"^{FEMALE}"), "female").otherwise("male")
-    names = F.split(F.substr(text, F.char_length(title) + 1), " ")
-    people = F.transform(
-        names, lambda name, i: F.array(_part(F.when(i == F.size(names) - 1, "family").otherwise(gender), F.lower(name), name), _kept(F.lit(" "))[0])
-    )
-    return F.concat(_kept(title), F.slice(F.flatten(people), 1, 2 * F.size(names) - 1))
+    parts = _cut(names, NAME, _kept, lambda name: _part(gender, F.lower(name), name))
+    last = F.size(F.regexp_extract_all(names, F.lit(NAME), F.lit(0))) * 2 - 1
+    family = lambda part, i: F.when(i == last, _part("family", part["canon"], part["own"])).otherwise(part)
+    return F.concat(_kept(title), F.transform(parts, family))
+
+
+def known_names(entities: Column) -> Column:
+    """``kind<tab>name`` for the names of all titled people among a text's entities, also in capitals; longer names first."""
+    people = F.filter(entities, lambda x: x.rlike(f"^(?:{PERSON})$"))
+    names = F.filter(F.flatten(F.transform(people, people_in)), lambda part: part["kind"].isNotNull())
+    tagged = lambda part: F.array(F.concat_ws("\t", part["kind"], part["own"]), F.concat_ws("\t", part["kind"], F.upper(part["own"])))
+    return F.array_distinct(F.flatten(F.transform(names, tagged)))
+
+
+def with_mentions(names: Column) -> Column:
+    """The pattern of all entities and, for a text with titled people, of their names alone."""
+    alone = F.array_join(F.sort_array(F.transform(names, lambda x: F.substring_index(x, "\t", -1)), asc=False), "|")
+    return F.when(F.size(names) > 0, F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])(?:"), alone, F.lit(r")(?![\p{L}\p{N}])"))).otherwise(ANY)
 
 
 def parts_of(entity: Column) -> Column:
     """(kind, canon, own) for each part of an entity, in order; canon is alike however it is written.
 
-    Parts without a kind stay as they are.
+    Parts without a kind stay as they are.  A name alone has its kind and a tab before it.
     """
     whole = lambda pattern: entity.rlike(f"^(?:{pattern})$")
+    mention = F.substring_index(entity, "\t", -1)
     return (
-        F.when(whole(EMAIL), F.array(_part("email", F.lower(entity), entity)))
+        F.when(entity.rlike("^(?:male|female|family)\t"), F.array(_part(F.substring_index(entity, "\t", 1), F.lower(mention), mention)))
+        .when(whole(EMAIL), F.array(_part("email", F.lower(entity), entity)))
         .when(whole(HEXADECIMAL), F.array(_secret(entity)))
         .when(whole(PERSON), people_in(entity))
         .when(whole(NUMBERS), numbers_in(entity))
@@ -217,7 +236,7 @@ def rendered(kind: Column, own: Column, surrogate: Column) -> Column:
     )
     return (
         F.when(kind.isin("phone", "card"), punctuated)
-        .when(kind.isin("male", "female", "family"), F.initcap(surrogate))
+        .when(kind.isin("male", "female", "family"), F.when(own == F.upper(own), F.upper(surrogate)).otherwise(F.initcap(surrogate)))
         .when((kind == "secret") & own.rlike("^[0-9A-F]+$"), F.upper(surrogate))
         .otherwise(surrogate)
     )
@@ -227,7 +246,7 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     """Documents with each detected entity replaced, and n_replaced.
 
     Detected are e-mail and IPv4 addresses, phone and payment card numbers,
-    secrets, and names after a title.  The same entity gets the same surrogate
+    secrets, and names after a title, with their other mentions in the text.  The same entity gets the same surrogate
     throughout, whatever its punctuation or case, and different ones get
     different ones.  The surrogate keeps the type and format: card numbers pass
     their check, addresses are valid (mail ones under the reserved ``.example``),
@@ -239,7 +258,14 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     """
     text_id = [F.xxhash64("text").alias("_one"), F.xxhash64(F.lit(1), "text").alias("_two")]
     ids = ["_one", "_two"]
-    found = written(documents.select(*text_id, F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("entities")), "entities")
+    tagged = lambda entity: F.coalesce(F.get(F.filter("names", lambda x: F.substring_index(x, "\t", -1) == entity), F.lit(0)), entity)
+    again = F.transform(F.regexp_extract_all("text", with_mentions(F.col("names")), F.lit(0)), tagged)
+    found = written(
+        documents.select(*text_id, "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("entities"))
+        .select(*ids, "text", "entities", known_names(F.col("entities")).alias("names"))
+        .select(*ids, "names", F.when(F.size("names") > 0, again).otherwise(F.col("entities")).alias("entities")),
+        "entities",
+    )
     found = found.where("size(entities) > 0")
     entities = found.select(F.explode("entities").alias("entity")).distinct()
     parts = written(
@@ -260,17 +286,18 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     )
     fillings = (
         found.groupBy(*ids)
-        .agg(F.first("entities").alias("entities"))
-        .select(*ids, F.posexplode("entities").alias("at", "entity"))
+        .agg(F.first(F.struct("entities", "names")).alias("one"))
+        .select(*ids, "one.names", F.posexplode("one.entities").alias("at", "entity"))
         .join(new, "entity", "left")
         .groupBy(*ids)
         .agg(
             F.transform(F.sort_array(F.collect_list(F.struct("at", F.coalesce("new", "entity").alias("new")))), lambda x: x["new"]).alias("_new"),
             F.sum("many").alias("_many"),
+            F.first("names").alias("_names"),
         )
         .where("_many > 0")
     )
-    between = F.split("row.text", ANY, -1)
+    between = F.split("row.text", with_mentions(F.col("_names")), -1)
     text = F.array_join(F.flatten(F.zip_with(between, "_new", lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
     names = [c for c in documents.columns if c != "n_replaced"]
     return (
