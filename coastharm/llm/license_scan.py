@@ -22,6 +22,7 @@ class Template:
     label: str
     words: str
     exact: bool = False  # every place must match word for word
+    telling: str = ""  # words, such as a version number, that a span must hold where the template has them
 
 
 PHRASES = (
@@ -35,11 +36,13 @@ PHRASES = (
 NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    Template("gpl-3", "licensed under the gnu general public license version 3"),
-    Template("apache-2", "licensed under the apache license version 2 0"),
+    Template("gpl-3", "licensed under the gnu general public license version 3", telling="version 3"),
+    Template("gpl-2", "licensed under the gnu general public license version 2", telling="version 2"),
+    Template("apache-2", "licensed under the apache license version 2 0", telling="version 2 0"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0"),
-    Template("cc-by-sa", "licensed under cc by sa 4 0"),
+    Template("cc-by-nc", "licensed under cc by nc 4 0", telling="by nc 4 0"),
+    Template("cc-by-sa", "licensed under cc by sa 4 0", telling="by sa 4 0"),
+    Template("cc-by-nc-sa", "licensed under cc by nc sa 4 0", telling="by nc sa 4 0"),
 )
 
 #: Share of a notice's grams that a span must hold.
@@ -82,6 +85,13 @@ def template_grams(templates: tuple[Template, ...]) -> list[tuple[int, int, int]
     return found
 
 
+def telling_places(template: Template) -> list[int]:
+    """Places of the grams that make up a template's telling words."""
+    words, telling = template.words.split(), template.telling.split()
+    starts = [i for i in range(len(words)) if telling and words[i : i + len(telling)] == telling]
+    return [i + j for i in starts for j in range(len(telling) - GRAM + 1)]
+
+
 def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES) -> DataFrame:
     """Find every template's places in every whole text.
 
@@ -90,8 +100,8 @@ def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTIC
     template stands wherever all its grams vote for one diagonal.  For the
     others, diagonals with two votes or more that lie within a small shift are
     merged, since an added or missing word moves the rest; the span they cover
-    is accepted when it holds enough different grams of the template and is not
-    much longer than it.
+    is accepted when it holds enough different grams of the template, among them
+    those of its telling words, and is not much longer than it.
 
     Returns a row for each doc_id with n_words and places, an array of (template,
     label, exact, start, coverage).  NULL and empty texts have no words.  The
@@ -103,6 +113,7 @@ def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTIC
     lengths = F.array(*[F.lit(len(t.words.split())) for t in templates])
     exacts = F.array(*[F.lit(t.exact) for t in templates])
     labels = F.array(*[F.lit(t.label) for t in templates])
+    telling = F.array(*[F.array(*[F.lit(place) for place in telling_places(t)]).cast("array<int>") for t in templates])
 
     grams = documents.select("doc_id", "text").mapInArrow(all_grams, "doc_id long, gram long, place long")
     votes = (
@@ -126,7 +137,11 @@ def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTIC
         .withColumn("coverage", F.size("held") / (F.col("length") - 1))
         .where(
             (F.col("template") < 0)
-            | ((F.col("coverage") >= LEAST_COVERAGE) & (F.col("end") - F.col("start") <= F.col("length") / LEAST_COVERAGE))
+            | (
+                (F.col("coverage") >= LEAST_COVERAGE)
+                & (F.size(F.array_except(F.get(telling, "template"), F.col("held").cast("array<int>"))) == 0)
+                & (F.col("end") - F.col("start") <= F.col("length") / LEAST_COVERAGE)
+            )
         )
     )
     place = F.struct("template", F.get(labels, "template").alias("label"), "exact", "start", "coverage")
