@@ -1,10 +1,10 @@
 """Mine collocations: phrases whose words stand together more often than apart.
 
 Counting every phrase by its words would shuffle the corpus several times over.
-Phrases are counted by 64-bit fingerprints instead, shorter ones first: a long
-phrase can only be frequent where all word pairs in it are.  Only the places of
-frequent fingerprints are then read from the text, compared word by word, and
-counted by what they say, so phrases that share a fingerprint never add up.
+Phrases are counted by fingerprints instead, shorter ones first: a phrase can only
+be frequent where the two shorter ones in it are.  Only the places of frequent
+fingerprints are then read from the text, compared word by word, and counted by
+what they say, so phrases that share a fingerprint never add up.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ PIECE_END[list(b".,;:!?\n\x0b\x0c\r")] = True
 WORD = ~PIECE_END
 WORD[list(b" \t")] = False
 
+#: Bits of a fingerprint.  More make more to shuffle, fewer let more phrases share one.
+FINGERPRINT = 40
 #: Bits that tell which fingerprints are frequent: 16 MB for any corpus.  A bit that
 #: two fingerprints share costs some counting and changes no result.
 MARKS = 1 << 27
@@ -56,7 +58,7 @@ class Words:
     def phrases(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Fingerprints of all phrases of ``n`` words, and each one's first word.  Languages have their own."""
         hashes, first = gram_hashes(self.hashes, self.pieces, n)
-        return mix(hashes + self.seeds[first]), first
+        return mix(hashes + self.seeds[first]) >> np.uint64(64 - FINGERPRINT), first
 
     def text_of(self, chosen: np.ndarray) -> pa.Array:
         """The chosen words as text."""
@@ -95,16 +97,33 @@ def marked(marks: np.ndarray, phrases: np.ndarray) -> np.ndarray:
     return (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def may_be_frequent(words: Words, marks: np.ndarray, n: int, first: np.ndarray) -> np.ndarray:
-    """Whether all word pairs of the phrases of ``n`` words at ``first`` are frequent."""
-    pairs, at = words.phrases(2)
-    frequent = np.zeros(len(words.hashes), dtype=bool)
-    frequent[at] = marked(marks, pairs)
-    return np.logical_and.reduce([frequent[first + i] for i in range(n - 1)])
+def frequent_starts(words: Words, marks: np.ndarray, n: int) -> np.ndarray:
+    """Whether a frequent phrase of ``n`` words begins at each word."""
+    phrases, first = words.phrases(n)
+    frequent = np.zeros(len(words.hashes) + 1, dtype=bool)
+    frequent[first] = marked(marks, phrases)
+    return frequent
 
 
-def fingerprints(lengths: tuple[int, ...], marks: Broadcast | None):
-    """How often each phrase of these lengths occurs in part of the corpus: phrase and many."""
+def candidates(words: Words, n: int, marks: np.ndarray | None) -> Iterator[np.ndarray]:
+    """Fingerprints of the phrases of ``n`` words that may be frequent, as both shorter ones in them are.
+
+    With those of three words come the words of frequent pairs: other words are
+    part of no phrase, and their counts are not needed later.
+    """
+    phrases, first = words.phrases(n)
+    if marks is None:
+        yield phrases
+        return
+    shorter = frequent_starts(words, marks, n - 1)
+    yield phrases[shorter[first] & shorter[first + 1]]
+    if n == 3:
+        single, at = words.phrases(1)
+        yield single[shorter[at] | shorter[at - 1]]
+
+
+def fingerprints(n: int, marks: Broadcast | None):
+    """How often each candidate of ``n`` words occurs in part of the corpus: phrase and many."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -116,9 +135,7 @@ def fingerprints(lengths: tuple[int, ...], marks: Broadcast | None):
 
         for batch in batches:
             for words in word_blocks(batch):
-                for n in lengths:
-                    phrases, first = words.phrases(n)
-                    held.append(phrases if marks is None else phrases[may_be_frequent(words, marks.value, n, first)])
+                held += candidates(words, n, marks.value if marks else None)
                 if sum(map(len, held)) >= HELD:
                     yield added()
         if held:
@@ -138,7 +155,7 @@ def marks_of(frequent: DataFrame) -> np.ndarray:
 
 
 def phrase_rows(words: Words, langs: pa.Array, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The frequent phrases of a block: lang, phrase, length and many.
+    """The frequent phrases of a block: lang, phrase and many.
 
     Of all places with one fingerprint, the first stands for those that have the
     same words; a place with other words makes a row of its own.
@@ -148,8 +165,6 @@ def phrase_rows(words: Words, langs: pa.Array, marks: np.ndarray) -> Iterator[pa
     for n in range(1, LONGEST + 1):
         phrases, first = words.phrases(n)
         kept = marked(marks, phrases)
-        if n > 2:
-            kept &= may_be_frequent(words, marks, n, first)
         phrases, first = phrases[kept], first[kept]
         _, shown, group = np.unique(phrases, return_index=True, return_inverse=True)
         shown = first[shown]
@@ -163,9 +178,7 @@ def phrase_rows(words: Words, langs: pa.Array, marks: np.ndarray) -> Iterator[pa
         many = np.concatenate([np.bincount(group[alike], minlength=len(shown)), np.ones(int((~alike).sum()), np.int64)])
         text = [words.text_of(places + i) for i in range(n)]
         joined = pc.binary_join_element_wise(*text, " ") if n > 1 else text[0]
-        yield pa.RecordBatch.from_pydict(
-            {"lang": langs.take(pa.array(words.rows[places])), "phrase": joined, "length": pa.array(np.full(len(places), n, np.int32)), "many": many}
-        )
+        yield pa.RecordBatch.from_pydict({"lang": langs.take(pa.array(words.rows[places])), "phrase": joined, "many": many})
 
 
 def read_phrases(marks: Broadcast):
@@ -176,14 +189,13 @@ def read_phrases(marks: Broadcast):
             for words in word_blocks(batch):
                 yield from phrase_rows(words, batch["lang"], marks.value)
                 rows, many = np.unique(words.rows, return_counts=True)
-                nothing = {"phrase": pa.array([""] * len(rows)), "length": pa.array(np.zeros(len(rows), np.int32)), "many": many}
-                yield pa.RecordBatch.from_pydict({"lang": batch["lang"].take(pa.array(rows)), **nothing})
+                yield pa.RecordBatch.from_pydict({"lang": batch["lang"].take(pa.array(rows)), "phrase": [""] * len(rows), "many": many})
 
     return run
 
 
 def frequent_phrases(documents: DataFrame, least: int) -> DataFrame:
-    """lang, phrase, length and many of all phrases that occur ``least`` times or more.
+    """lang, phrase, many and length of all phrases that occur ``least`` times or more.
 
     Each language also has a row with length 0, whose ``many`` is its number of words.
     """
@@ -191,14 +203,14 @@ def frequent_phrases(documents: DataFrame, least: int) -> DataFrame:
     ship_package(spark)
     texts = documents.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
 
-    def marks_for(lengths: tuple[int, ...], marks: Broadcast | None) -> np.ndarray:
-        counted = texts.mapInArrow(fingerprints(lengths, marks), "phrase long, many long")
-        return marks_of(counted.groupBy("phrase").agg(F.sum("many").alias("many")).where(F.col("many") >= least))
-
-    short = marks_for((1, 2), None)
-    every = short | marks_for(tuple(range(3, LONGEST + 1)), spark.sparkContext.broadcast(short))
-    read = texts.mapInArrow(read_phrases(spark.sparkContext.broadcast(every)), "lang string, phrase string, length int, many long")
-    return read.groupBy("lang", "phrase", "length").agg(F.sum("many").alias("many")).where((F.col("many") >= least) | (F.col("length") == 0))
+    marks = None
+    for n in range(2, LONGEST + 1):
+        counted = texts.mapInArrow(fingerprints(n, marks), "phrase long, many long")
+        found = marks_of(counted.groupBy("phrase").agg(F.sum("many").alias("many")).where(F.col("many") >= least))
+        marks = spark.sparkContext.broadcast(found | marks.value if marks else found)
+    read = texts.mapInArrow(read_phrases(marks), "lang string, phrase string, many long")
+    added = read.groupBy("lang", "phrase").agg(F.sum("many").alias("many")).where((F.col("many") >= least) | (F.col("phrase") == ""))
+    return added.withColumn("length", F.when(F.col("phrase") != "", F.size(F.split("phrase", " "))).otherwise(0))
 
 
 def weakest_cuts(phrases: DataFrame) -> DataFrame:
