@@ -10,6 +10,7 @@ definitions, independently of the Spark code paths.
 from __future__ import annotations
 
 from coastharm.functions.geo import SWEREF99_TM
+from coastharm.schemas import FEATURE_COLUMNS
 
 # --- shared fragments -------------------------------------------------------
 
@@ -668,3 +669,33 @@ SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day, CAST(year({SAMPLI
        count(*) AS rows
 FROM analysis_results GROUP BY ALL
 """
+
+# --- releases ------------------------------------------------------------------
+
+
+RELEASE_CHANGES_SQL = f"""
+WITH names AS (SELECT UNIK_PARAMETERKOD AS code, min(contaminant) AS contaminant FROM substance_lookup GROUP BY 1),
+first_fetch AS (SELECT min(fetched_at) AS t0 FROM analysis_results),
+known AS (
+  SELECT *, release FROM analysis_results, first_fetch, (VALUES ('old'), ('new')) r(release)
+  WHERE release = 'new' OR fetched_at <= t0 + INTERVAL 28 DAY
+),
+latest AS (SELECT * FROM known QUALIFY row_number() OVER (PARTITION BY release, feature_id ORDER BY fetched_at DESC) = 1),
+released AS (
+  SELECT l.*, n.contaminant FROM latest l JOIN names n ON n.code = l.ntlkemiparameterid
+  WHERE art IN ('Abborre', 'Tanglake') AND provplatsmiljo = 'HAV-BRACKV' AND media = 'Biota'
+    AND year(try_cast(substr(provtagningsdatum, 1, 10) AS DATE)) BETWEEN 2014 AND 2023
+    AND provtagningssyfte NOT IN ('NMO', 'SCREENING', 'OVRIGT', 'KO')
+    AND matvardetal IS NOT NULL AND NOT isnan(matvardetal)
+),
+compared AS (
+  SELECT coalesce(b.feature_id, a.feature_id) AS feature_id,
+    CASE WHEN a.feature_id IS NULL THEN 'added' WHEN b.feature_id IS NULL THEN 'withdrawn' ELSE 'changed' END AS change,
+    CASE WHEN a.feature_id IS NULL OR b.feature_id IS NULL THEN []
+      ELSE list_sort(list_filter([{", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in FEATURE_COLUMNS)}], lambda x: x IS NOT NULL)) END AS changed_columns,
+    CASE WHEN b.feature_id IS NULL THEN a.contaminant ELSE b.contaminant END AS contaminant,
+    a.matvardetal AS previous_value, b.matvardetal AS value
+  FROM (SELECT * FROM released WHERE release = 'old') a FULL JOIN (SELECT * FROM released WHERE release = 'new') b USING (feature_id)
+)
+SELECT * FROM compared WHERE change <> 'changed' OR len(changed_columns) > 0
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coastharm.functions import vocab
@@ -13,9 +13,11 @@ from coastharm.operators.filters import FAT_CODE, exclude_group
 from coastharm.operators.graph import connected_components
 from coastharm.operators.imputation import impute_fat
 from coastharm.operators.joins import null_safe_left_join
+from coastharm.operators.releases import release_changes
 from coastharm.operators.reshape import unpivot_factors
 from coastharm.plans import long as long_plan
 from coastharm.session import checkpoint_root, work_dir
+from coastharm.sources.versions import KeyedTable
 
 SERIES_KEYS = ["station_code_SGU", "contaminant", "organ", "unit"]
 
@@ -69,12 +71,36 @@ def drop_repeated_results_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.drop_repeated_results(Tables(spark, folder).features)
 
 
-def upsert_analysis_results_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all deliveries into a current table keyed by feature_id, written once."""
-    features = Tables(spark, folder).features
-    out = work_dir(spark, "current_features")
-    quality.merge_latest(None, features).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def fetched_until(features: DataFrame, days: int = 28) -> Column:
+    """Whether a row was fetched no later than ``days`` after the table's first."""
+    return F.col("fetched_at") <= features.select(F.min("fetched_at")).scalar() + F.expr(f"INTERVAL {int(days)} DAYS")
+
+
+def merge_deliveries(spark: SparkSession, features: DataFrame, target: str) -> KeyedTable:
+    """Merge the early fetches and then the late ones into the table of current features in ``target``."""
+    table = KeyedTable(spark, target, features.schema)
+    early = fetched_until(features)
+    table.merge(features.where(early), "early")
+    table.merge(features.where(~early), "late")
+    return table
+
+
+def upsert_analysis_results_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the deliveries into a current table keyed by feature_id, kept in ``target`` (default: a new folder)."""
+    return merge_deliveries(spark, Tables(spark, folder).features, target or work_dir(spark, "current_features")).read()
+
+
+def release_changes_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Results that late and corrected deliveries added to, changed in or withdrew from the released table.
+
+    A release has the current version of every feature that the harmonised table
+    would use.  Both releases are read from one table, before and after the merge.
+    """
+    t = Tables(spark, folder)
+    table = merge_deliveries(spark, t.features, target or work_dir(spark, "released_features"))
+    names = t.lookup.groupBy(F.col("UNIK_PARAMETERKOD").alias("ntlkemiparameterid")).agg(F.min("contaminant").alias("contaminant"))
+    release = lambda rows: long_plan.reported_measurements(rows).join(names, "ntlkemiparameterid")
+    return release_changes(release(table.read(commits=1)), release(table.read()))
 
 
 def lookup_integrity_report_job(spark: SparkSession, folder: str) -> DataFrame:

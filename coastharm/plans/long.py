@@ -53,6 +53,14 @@ def lookup_dimension(lookup: DataFrame) -> DataFrame:
     )
 
 
+def reported_measurements(
+    features: DataFrame, scope: Scope = DEFAULT_SCOPE, excluded_purposes: Sequence[str] = EXCLUDED_PURPOSES
+) -> DataFrame:
+    """Delivered rows in scope, of a regional purpose and with a value, unchanged."""
+    rows = exclude_purposes(filter_scope(features, scope), excluded_purposes)
+    return rows.where(F.col("matvardetal").isNotNull() & ~F.isnan("matvardetal"))
+
+
 def stage_measurements(
     features: DataFrame,
     lookup: DataFrame,
@@ -64,8 +72,7 @@ def stage_measurements(
     Filters run before the projection so they reach the Parquet scan; the
     lookup is an inner join (unmatched codes are dropped).
     """
-    rows = exclude_purposes(filter_scope(features, scope), excluded_purposes)
-    rows = rows.where(F.col("matvardetal").isNotNull() & ~F.isnan("matvardetal"))
+    rows = reported_measurements(features, scope, excluded_purposes)
     d = dates.sampling_date("provtagningsdatum")
     rows = rows.select(
         F.col("provkodoriginal").alias("specimen_ID"),

@@ -27,11 +27,11 @@ from coastharm.functions.geo import reproject
 from coastharm.operators.columns import conform_schema
 from coastharm.operators.measures import convert_tissue
 from coastharm.operators.filters import DEFAULT_SCOPE, DRY_WEIGHT_CODE, FAT_CODE, Scope, exclude_group, filter_scope
-from coastharm.operators.quality import latest_per_key
 from coastharm.operators.reshape import unpivot_factors
 from coastharm.plans import long as long_plan
 from coastharm.schemas import DEFAULT_TARGET
 from coastharm.sources import pages as P
+from coastharm.sources.versions import KeyedTable, commit, current_part, new_part
 from coastharm.streaming.sinks import latest_by_batch, read_batches, write_batch
 
 
@@ -87,26 +87,24 @@ def start_upsert(
     spark: SparkSession, source: str, schema: T.StructType, sink: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Land the latest version of every feature_id each micro-batch delivers.
+    """Keep the table of current features: the latest version of every feature_id.
 
-    No state store is used: the current table would grow with all data ever
-    delivered.  Each micro-batch writes its own latest version per feature
-    (at most one row per feature and batch), and readers pick the version
-    with the greatest ``fetched_at`` across batches, so an older version
-    arriving later still loses to the newer one.
+    Each micro-batch is merged into the table under its batch id, so a batch that
+    is replayed after a stop changes nothing, and an older version that arrives
+    later loses to the newer one.  No state store is used.
     """
     rows = _reader(spark, source, schema, max_files_per_trigger)
+    table = KeyedTable(spark, sink, schema)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch), sink, "changes", batch_id)
+        table.merge(batch, f"batch{int(batch_id)}")
 
     return _start(rows.writeStream.foreachBatch(emit), checkpoint, trigger, "upsert_features")
 
 
 def read_upserted(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """The current per-feature table: the latest fetched version over all batches."""
-    changes = read_batches(spark, sink, "changes", schema).drop("batch_id")
-    return latest_per_key(changes).select(*[f.name for f in schema.fields])
+    """The current per-feature table."""
+    return KeyedTable(spark, sink, schema).read()
 
 
 # --- landing pages ---------------------------------------------------------
@@ -120,25 +118,13 @@ def start_land_pages(
     pages = _reader(spark, source, P.RAW_PAGE_SCHEMA, max_files_per_trigger)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        parsed = P.parse_pages(batch).persist()
-        write_batch(P.features_of_pages(parsed), sink, "features", batch_id)
-        write_batch(P.quarantined_pages(parsed), sink, "quarantine", batch_id)
-        parsed.unpersist()
+        write_batch(P.landed_rows(P.parse_pages(batch)), sink, "pages", batch_id)
 
     return _start(pages.writeStream.foreachBatch(emit), checkpoint, trigger, "land_pages")
 
 
-def landed_schema() -> T.StructType:
-    from coastharm.schemas import FEATURE_FIELDS
-
-    return T.StructType(
-        [T.StructField("page_id", T.LongType()), T.StructField("feature_id", T.LongType())]
-        + [T.StructField(n, t) for n, t in FEATURE_FIELDS]
-    )
-
-
 def read_landed_pages(spark: SparkSession, sink: str) -> DataFrame:
-    return read_batches(spark, sink, "features", landed_schema()).drop("batch_id")
+    return P.landed_features(read_batches(spark, sink, "pages", P.LANDED_SCHEMA))
 
 
 # --- harmonised long table -------------------------------------------------
@@ -196,11 +182,29 @@ def start_harmonize_long(
     return _start(rows.writeStream.foreachBatch(emit), checkpoint, trigger, "harmonize_long")
 
 
-def read_harmonized_long(
+def publish_harmonized_long(
     spark: SparkSession, sink: str, staged_schema: T.StructType, factors: DataFrame,
     target: Sequence[tuple[str, str]] = DEFAULT_TARGET,
+) -> None:
+    """Bring the maintained table up to date with every row received so far.
+
+    Late rows change the covariates and positions of earlier ones, so the table is
+    written anew from the landed parts and committed as a whole.  Run it after the
+    stream, as often as readers need.
+    """
+    part = new_part("harmonized")
+    _harmonized(spark, sink, staged_schema, factors, target).write.parquet(f"{sink}/table/{part}")
+    commit(spark, f"{sink}/table", part)
+
+
+def read_harmonized_long(spark: SparkSession, sink: str) -> DataFrame:
+    """The maintained table as last published."""
+    return spark.read.parquet(current_part(spark, f"{sink}/table"))
+
+
+def _harmonized(
+    spark: SparkSession, sink: str, staged_schema: T.StructType, factors: DataFrame, target: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """The harmonised long table over every row received so far."""
     staged = read_batches(spark, sink, "staged", staged_schema).drop("batch_id")
     parts = read_batches(spark, sink, "covariates", _COVARIATE_PARTS)
     covariates = parts.groupBy("sample_ID").agg(
@@ -223,9 +227,3 @@ def staged_schema(spark: SparkSession, feature_schema: T.StructType, lookup: Dat
     """Schema of the staged rows the harmonising stream lands."""
     empty = spark.createDataFrame([], feature_schema)
     return long_plan.stage_measurements(empty, lookup).schema
-
-
-def compact_upserted(spark: SparkSession, sink: str, schema: T.StructType, target: str) -> DataFrame:
-    """Write the current per-feature table as one snapshot (the merge of all changes)."""
-    latest_per_key(read_upserted(spark, sink, schema)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)

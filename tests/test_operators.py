@@ -234,14 +234,12 @@ def test_connected_components_match_union_find(spark):
     assert got == {n: find(n) for n in parent}
 
 
-def test_latest_version_wins_and_merge_is_idempotent(spark):
+def test_latest_version_wins(spark):
     import datetime as dt
 
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
     rows = spark.createDataFrame([(1, t1, 1.0), (1, t2, 2.0), (2, t1, 5.0), (2, t1, 5.0)], "feature_id long, fetched_at timestamp, v double")
-    once = quality.merge_latest(None, rows)
-    again = quality.merge_latest(once, rows.where("v > 1"))
-    assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in again.collect()) == [(1, t2, 2.0), (2, t1, 5.0)]
+    assert sorted(tuple(r) for r in quality.latest_per_key(rows).collect()) == [(1, t2, 2.0), (2, t1, 5.0)]
 
 
 def test_duplicate_report_counts_versions_and_value_changes(spark):
