@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +11,18 @@ from pyspark.sql import functions as F
 
 from coastharm.llm.tables import written
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
+#: A name and password before the host of a web address.
+LOGIN = r"://[^\s/@:]{1,64}+:[^\s/@]{1,256}+(?=@)"
+KEY_BLOCK = r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+#: Keys that services mark by their first letters.
+MARKED_KEY = r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,200}+|[sr]k_live_[A-Za-z0-9]{16,100}+)(?![A-Za-z0-9])"
+#: Bank account numbers of 15 to 34 characters, also in groups of four; their check digits are tested.
+ACCOUNT = r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
+ADDRESS6 = (
+    r"(?<![0-9A-Za-z:.])(?=[0-9A-Fa-f:]*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![0-9A-Za-z:])"
+)
 #: A secret's name, also within a longer one, and what parts it from its value.
 NAMED = r"(?=[pstaPSTA])(?i:password|passwd|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key)(?:[A-Z_-][A-Za-z0-9_-]{0,60}+)?"
 GIVEN = rf"{NAMED}[\"']?[ \t]{{0,3}}(?::=|=>|[=:])[ \t]{{0,3}}(?:(?:Bearer|Basic) )?"
@@ -48,11 +61,12 @@ NUMBERS = r"\p{L}?[+(.]{0,2}[0-9][^\p{L}\n@]{5,}(?<=[0-9])(?![0-9]|[A-Za-z0-9._%
 MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин)"
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)"
 #: A name with inner capitals, hyphens and apostrophes, and the small words and initials that may stand before one.
-NAME = r"\p{Lu}[\p{L}\p{M}]+(?:['’-]\p{Lu}[\p{L}\p{M}]*)*|\p{Lu}['’]\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]*)*"
+#: Its loops never go back, so that a name of any length takes no stack.
+NAME = r"\p{Lu}[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+|\p{Lu}['’]\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]*+)*+"
 BEFORE_NAME = r"(?:(?:von|vom|van|zu|zur|der|den|de|del|du|des|di|da|la|las|le|los|y) |d['’]|\p{Lu}\. ?){0,4}"
 PERSON = rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.? {BEFORE_NAME}(?:{NAME})(?: {BEFORE_NAME}(?:{NAME})){{0,3}}"
 TITLE = rf"^(?:{MALE}|{FEMALE})\.? "
-ANY = "|".join((EMAIL, SECRET, HEXADECIMAL, PERSON, NUMBERS))
+ANY = "|".join((KEY_BLOCK, LOGIN, EMAIL, SECRET, MARKED_KEY, HEXADECIMAL, PERSON, ACCOUNT, ADDRESS6, NUMBERS))
 
 #: First digits of payment card numbers.
 ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)"
@@ -95,9 +109,16 @@ def _name(kind: Column, canon: Column, digest: Column, attempt: int) -> Column:
     return F.when(canon.rlike(r"\p{IsCyrillic}"), spell("cyrillic")).otherwise(spell("latin"))
 
 
-def surrogate(kind: Column, canon: Column, key: str, attempt: int) -> Column:
-    """The ``attempt``-th surrogate of an entity; only holders of ``key`` can tell which it is."""
-    digest = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(attempt), kind, canon), 256)
+def valid_account(text: Column) -> Column:
+    """Whether the check digits of a bank account number are right."""
+    turned = F.concat(F.substr(text, F.lit(5)), F.substring(text, 1, 4))
+    value = lambda c: F.when(c.rlike("[0-9]"), c.cast("int")).otherwise(F.ascii(c) - 55)
+    rest = F.aggregate(F.split(turned, ""), F.lit(0), lambda total, c: (total * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97)
+    return rest == 1
+
+
+def surrogate(kind: Column, canon: Column, digest: Column, attempt: int) -> Column:
+    """The ``attempt``-th surrogate of an entity, from its keyed digest."""
     length = F.char_length(canon)
     kept = F.greatest(length - 8, F.lit(2))  # a phone number's country or area
     body = F.concat(F.regexp_extract(canon, ISSUERS, 0), _digits(digest), _digits(digest, 20))
@@ -112,6 +133,8 @@ def surrogate(kind: Column, canon: Column, key: str, attempt: int) -> Column:
             F.when(canon.rlike("^1?[2-9][0-9]{9}$"), F.concat(F.substr(canon, F.lit(1), length - 10), byte(1, 2, 8), F.substring(_digits(digest, 5), 10, 9)))
             .otherwise(F.concat(F.substr(canon, F.lit(1), kept), F.substr(_digits(digest, 5), F.lit(19) - length + kept, length - kept))),
         )
+        .when(kind == "address6", F.concat(F.lit("2001:db8:"), F.array_join(F.transform(F.sequence(F.lit(0), F.lit(5)), lambda i: F.substr(digest, i * 4 + 1, F.lit(4))), ":")))
+        .when(kind == "account", _disguised(canon, digest))
         .when(kind == "address", F.concat_ws(".", byte(1, 1, 223), byte(5, 0, 256), byte(9, 0, 256), byte(13, 1, 254)))
         .when(
             kind == "card",
@@ -161,6 +184,13 @@ def secret_in(text: Column) -> Column:
     return F.concat(_kept(name), F.array(_secret(value)), _kept(F.substr(rest, F.char_length(value) + 1)))
 
 
+def key_block_in(text: Column) -> Column:
+    """Parts of a private key between its first and last line."""
+    head, foot = F.regexp_extract(text, "^-----[A-Z ]+-----", 0), F.regexp_extract(text, "-----[A-Z ]+-----$", 0)
+    body = F.substr(text, F.char_length(head) + 1, F.char_length(text) - F.char_length(head) - F.char_length(foot))
+    return F.concat(_kept(head), F.array(_secret(body)), _kept(foot))
+
+
 def _secret(value: Column) -> Column:
     return _part("secret", F.when(value.rlike("^[0-9A-F]+$"), F.lower(value)).otherwise(value), value)
 
@@ -197,12 +227,18 @@ def parts_of(entity: Column) -> Column:
     """
     whole = lambda pattern: entity.rlike(f"^(?:{pattern})$")
     mention = F.substring_index(entity, "\t", -1)
+    plain = F.replace(entity, F.lit(" "), F.lit(""))
     return (
         F.when(entity.rlike("^(?:male|female|family)\t"), F.array(_part(F.substring_index(entity, "\t", 1), F.lower(mention), mention)))
+        .when(entity.startswith("-----BEGIN"), key_block_in(entity))
+        .when(entity.startswith("://"), F.concat(_kept(F.lit("://")), F.array(_secret(F.substr(entity, F.lit(4))))))
         .when(whole(EMAIL), F.array(_part("email", F.lower(entity), entity)))
+        .when(whole(MARKED_KEY), F.array(_secret(entity)))
+        .when(whole(ACCOUNT) & valid_account(plain), F.array(_part("account", plain, entity)))
+        .when(whole(ADDRESS6), F.array(_part("address6", F.lower(entity), entity)))
         .when(whole(HEXADECIMAL), F.array(_secret(entity)))
         .when(whole(PERSON), people_in(entity))
-        .when(whole(NUMBERS), numbers_in(entity))
+        .when(whole(NUMBERS) | whole(ACCOUNT), numbers_in(entity))
         .otherwise(secret_in(entity))
     )
 
@@ -215,7 +251,9 @@ def assign(known: DataFrame, key: str) -> DataFrame:
     """
     waiting, settled, attempt = known, None, 0
     while True:
-        tried = waiting.withColumn("surrogate", surrogate(F.col("kind"), F.col("canon"), key, attempt))
+        # A column of its own: within the surrogate it would be worked out again for every character.
+        digest = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(attempt), "kind", "canon"), 256)
+        tried = written(waiting.withColumn("digest", digest), "digests").withColumn("surrogate", surrogate(F.col("kind"), F.col("canon"), F.col("digest"), attempt))
         firsts = tried.groupBy("kind", "surrogate").agg(F.min("canon").alias("canon"))
         taken = known.select("kind", F.col("canon").alias("surrogate"))
         if settled is not None:
@@ -236,6 +274,7 @@ def rendered(kind: Column, own: Column, surrogate: Column) -> Column:
     )
     return (
         F.when(kind.isin("phone", "card"), punctuated)
+        .when((kind == "account") & own.contains(" "), F.regexp_replace(surrogate, "(.{4})(?=.)", "$1 "))
         .when(kind.isin("male", "female", "family"), F.when(own == F.upper(own), F.upper(surrogate)).otherwise(F.initcap(surrogate)))
         .when((kind == "secret") & own.rlike("^[0-9A-F]+$"), F.upper(surrogate))
         .otherwise(surrogate)
@@ -245,8 +284,9 @@ def rendered(kind: Column, own: Column, surrogate: Column) -> Column:
 def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     """Documents with each detected entity replaced, and n_replaced.
 
-    Detected are e-mail and IPv4 addresses, phone and payment card numbers,
-    secrets, and names after a title, with their other mentions in the text.  The same entity gets the same surrogate
+    Detected are e-mail and IP addresses, phone, payment card and bank account
+    numbers, secrets, private keys, logins in web addresses, and names after a
+    title, with their other mentions in the text.  The same entity gets the same surrogate
     throughout, whatever its punctuation or case, and different ones get
     different ones.  The surrogate keeps the type and format: card numbers pass
     their check, addresses are valid (mail ones under the reserved ``.example``),
@@ -310,6 +350,15 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     )
 
 
-def private_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+def surrogate_key() -> str:
+    """The key in ``SURROGATE_KEY``, or else a new one that nobody knows.
+
+    Whoever has the key can tell which surrogate stands for a guessed entity.  Runs
+    with one key give one entity the same surrogate.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def private_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data and secrets replaced."""
-    return replace_entities(spark.read.parquet(f"{folder}/documents.parquet"), key)
+    return replace_entities(spark.read.parquet(f"{folder}/documents.parquet"), surrogate_key())
