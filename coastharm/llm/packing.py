@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def piece_lengths(n_ids: int, capacity: int) -> list[int]:
     return [first] * (first > 0) + [capacity] * (n_ids // capacity)
 
 
-def cut_documents(ranks_path: str, capacity: int, end_id: int):
+def cut_documents(ranks_path: str, capacity: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(ranks_path)
         for batch in batches:
@@ -49,9 +50,10 @@ def cut_documents(ranks_path: str, capacity: int, end_id: int):
                 ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 start = 0
                 for piece, length in enumerate(piece_lengths(len(ids), capacity)):
-                    out.append((doc_id, piece, start, length, zlib.crc32(ids[start : start + length].tobytes())))
+                    own = ids[start : start + length]
+                    out.append((doc_id, piece, start, length, zlib.crc32(own.tobytes()), own.astype(np.int32))[: 5 + keep_ids])
                     start += length
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids])
 
     return run
 
@@ -99,10 +101,11 @@ def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return runs
 
 
-def pack(documents: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack(documents: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
     """Place every document, cut into pieces where it is too long, in a sequence.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
+    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset, and
+    with ``keep_ids`` also ids, the piece's token ids.
     Texts are read whole; a NULL or empty text is a document of the end id
     alone.  Only the number of pieces of each length, at most ``capacity``
     numbers, comes to the driver.  There the sequences are planned; each piece
@@ -111,24 +114,37 @@ def pack(documents: DataFrame, ranks_path: str, capacity: int = 2048, end_id: in
     empty result.  Executors find the vocabulary under ``ranks_path``.
     """
     ship_package(documents.sparkSession)
-    pieces = written(
-        documents.select("doc_id", "text").mapInPandas(cut_documents(ranks_path, capacity, end_id), PIECES), "pieces"
-    )
+    columns = PIECES + ", ids array<int>" * keep_ids
+    cut = cut_documents(ranks_path, capacity, end_id, keep_ids)
+    pieces = written(documents.select("doc_id", "text").mapInPandas(cut, columns), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = sorted(plan_slots(counts, capacity))
     lengths, ranks, each, firsts, offsets = (np.array(x, dtype=np.int64) for x in zip(*plan, strict=True)) if plan else [np.zeros(0, np.int64)] * 5
     keys = lengths << 48 | ranks
 
-    def take_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def take_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length, rank = batch["length"].to_numpy(), batch.pop("rank").to_numpy()
+            length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
             run = np.searchsorted(keys, length << 48 | rank, "right") - 1
             nth = rank - ranks[run]
-            yield batch.assign(sequence_id=firsts[run] + nth // each[run], offset=offsets[run] + nth % each[run] * length)
+            slots = {"sequence_id": firsts[run] + nth // each[run], "offset": offsets[run] + nth % each[run] * length}
+            yield pa.RecordBatch.from_pydict({name: batch[name] for name in batch.schema.names if name != "rank"} | slots)
 
     keyed = pieces.withColumn("cell", order_cell(F.xxhash64("doc_id", "piece"), 1024))
     ranked = running_totals(keyed, ["length"], "cell", ["doc_id", "piece"], name="rank").drop("cell")
-    return ranked.mapInPandas(take_slots, f"{PIECES}, sequence_id long, offset long")
+    return ranked.mapInArrow(take_slots, f"{columns}, sequence_id long, offset long")
+
+
+def packed_sequences(documents: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """The training sequences themselves: sequence_id, token_ids and pieces.
+
+    ``pieces`` tells in order which documents fill a sequence: doc_id, piece, start
+    (its place among the document's tokens) and length.  All else is as in ``pack``.
+    """
+    piece = F.struct("offset", "doc_id", "piece", "start", "length", "ids")
+    packed = pack(documents, ranks_path, capacity, end_id, keep_ids=True).groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("held"))
+    named = lambda x: F.struct(*[x[name].alias(name) for name in ("doc_id", "piece", "start", "length")])
+    return packed.select("sequence_id", F.flatten(F.transform("held", lambda x: x["ids"])).alias("token_ids"), F.transform("held", named).alias("pieces"))
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
