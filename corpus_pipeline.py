@@ -2,6 +2,9 @@
 
 Each stage works on all that the one before it kept.  Stages are written as
 Parquet and read again, so a lost executor costs no more than its own tasks.
+
+NULL, empty and wordless texts fail the quality rules.  Repeated rows count as one
+document from the second stage on.  Of an empty table every stage makes an empty one.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data and secrets; n_chars follows the text."""
-    replaced = surrogates.replace_entities(docs, os.environ.get("SURROGATE_KEY", "corpus"))
+    replaced = surrogates.replace_entities(docs, surrogates.surrogate_key())
     if "n_chars" in docs.columns:
         replaced = replaced.withColumn("n_chars", F.when(F.col("n_replaced") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
     return replaced.select(docs.columns)
@@ -39,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Training sequences with their token ids, and the documents that fill them."""
+    return packing.packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
