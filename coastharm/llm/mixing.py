@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coastharm.llm.ranking import order_cell, running_totals
+from coastharm.llm.ranking import CELLS, order_cell, running_totals
 from coastharm.llm.tables import written
 
 
@@ -41,17 +41,19 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, rep
 def queue(
     sized: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, repeats: int = 2, seed: int = 0
 ) -> DataFrame:
-    """Queue every document of each source behind the others and cut at the budget.
+    """Queue the documents of all sources in one order and cut it at the budget.
 
     ``sized`` has doc_id, source, size and any payload columns.  Each source's
     documents are shuffled by a hash; those of a source that is repeated queue
-    again behind its last one.  A document's virtual finish time is the words of
-    its source up to its end, over the source's target.  As the targets add up to
-    the budget, the budget runs out at time 1 for every source.  A document that
-    lies across that point is taken when at least half of it lies before.
-
-    Adds source_size, target and times, the finish times at which the document
-    is taken: none, one, or more when it repeats.
+    again behind its last one.  A document's virtual time is the words of its
+    source up to it, over the source's target.  It is taken at the document's
+    middle, so that a long one is neither held back to its end nor let in early.
+    All documents are lined up by time, and the line is cut where its words reach
+    the budget, which is the sum of the targets.  So every source gets its share,
+    give or take half a document.
+
+    Adds source_size, target and times, the times at which the document is taken:
+    none, one, or more when it repeats.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     # Written first, so that Spark knows how small the table is before it plans to shuffle whole documents by source.
@@ -65,14 +67,18 @@ def queue(
         .withColumn("cell", order_cell(order))
     )
     lined = running_totals(placed, ["source_no"], "cell", ["place", "doc_id"], "size")
-    taken = [
-        F.when(
-            (F.col("size") > 0) & (F.col("before") + F.col("source_size") * again + F.col("size") / 2 <= F.col("target")),
-            (F.col("before") + F.col("source_size") * again + F.col("size")) / F.col("target"),
-        )
-        for again in range(repeats)
-    ]
-    return lined.withColumn("times", F.array_compact(F.array(*taken))).drop("source_no", "place", "cell", "before")
+    time = lambda again: (F.col("before") + F.col("source_size") * again + F.col("size") / 2) / F.col("target")
+    lined = lined.withColumn("times", F.when(F.col("size") > 0, F.array(*map(time, range(repeats)))).otherwise(F.array().cast("array<double>")))
+    end = last_time(lined.select("doc_id", "size", F.explode("times").alias("time")), targets)
+    return lined.withColumn("times", F.filter("times", lambda t: t <= end)).drop("source_no", "place", "cell", "before")
+
+
+def last_time(line: DataFrame, targets: DataFrame) -> float:
+    """The time of the last document in line that the budget has room for, or for half of it."""
+    budget = targets.agg(F.sum("target")).first()[0] or 0.0
+    cells = written(line.withColumn("cell", F.floor(F.col("time") * CELLS)), "line")
+    totals = running_totals(cells, [], "cell", ["time", "doc_id"], "size")
+    return totals.where(F.col("before") + F.col("size") / 2 <= budget).agg(F.max("time")).first()[0] or 0.0
 
 
 def mix(documents: DataFrame, **settings) -> DataFrame:
