@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +23,6 @@ COMMON_WORDS = (
 )
 #: Content words in a chain.
 CHAIN = 2
-#: Likeness below which fingerprints count as unlike.
-LEAST = 0.1
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,23 +61,12 @@ def signatures(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def length_part(n: int, least: float = LEAST) -> int:
-    """Sets whose parts are two or more apart differ too much in length to reach ``least``."""
-    return int(math.log(max(n, 1)) / -math.log(least))
-
-
-def likeness(a: np.ndarray, b: np.ndarray, least: float = LEAST) -> float:
-    """Jaccard similarity of two signature sets, or 0 below ``least``; empty sets are alike.
-
-    Sets too different in length are not compared.
-    """
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of two signature sets; empty sets are alike."""
     if not len(a) and not len(b):
         return 1.0
-    if abs(length_part(len(a), least) - length_part(len(b), least)) > 1 or min(len(a), len(b)) < least * max(len(a), len(b)):
-        return 0.0
     common = len(np.intersect1d(a, b, assume_unique=True))
-    found = common / (len(a) + len(b) - common)
-    return found if found >= least else 0.0
+    return common / (len(a) + len(b) - common)
 
 
 def written_out(signature: np.ndarray) -> str:

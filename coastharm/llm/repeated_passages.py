@@ -4,7 +4,8 @@ A document's byte goes when it lies in a string of ``LENGTH`` bytes that also
 starts in an earlier document.  Most suffixes of a corpus have no such match, so
 they are not sorted: every string of that length holds a sampled key, its least
 window hash, and equal strings hold the same one.  Only suffixes whose key occurs
-in several documents are sent, grouped by key, to be put in suffix order.
+in several documents are sent, grouped by key, to be put in suffix order, where the
+previous and next suffixes of smaller documents give each one's longest earlier match.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from coastharm.llm.text_arrays import blocks, mix, span_hashes, window_hashes
 from coastharm.session import ship_package
 
 LENGTH = 50
+#: Suffixes compared at once.
+MATCHED = 1 << 16
 #: Bytes hashed for a key.
 KEY_BYTES = 24
 
@@ -73,14 +76,14 @@ def sampled_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(lists)], ["doc_id", "keys"])
 
 
-def in_later_documents(hashes: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Whether an equal hash belongs to a smaller document."""
+def in_later_documents(strings: np.ndarray, hashes: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Whether the first string with an equal hash is the same and belongs to a smaller document."""
     order = np.lexsort((documents, hashes))
     new = np.ones(len(order), dtype=bool)
     new[1:] = np.diff(hashes[order]) != 0
-    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
     later = np.empty(len(order), dtype=bool)
-    later[order] = documents[order] > documents[order[first]]
+    later[order] = (documents[order] > documents[first]) & (strings[order] == strings[first])
     return later
 
 
@@ -107,8 +110,8 @@ def candidate_passages(parts: int):
     already known that they are repeats, which a row without passage tells.
     """
 
-    def settle(hashes: np.ndarray, documents: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
-        later = in_later_documents(hashes, documents)
+    def settle(strings: np.ndarray, hashes: np.ndarray, documents: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+        later = in_later_documents(strings, hashes, documents)
         documents, starts = documents[later], starts[later]
         first, many = string_runs(documents, starts)
         return ~later, passage_rows(documents[first] % parts, documents[first], starts[first], many, None)
@@ -133,10 +136,10 @@ def candidate_passages(parts: int):
                     places = begins[run_no] + np.arange(len(run_no)) - np.repeat(np.cumsum(many[common]) - many[common], many[common])
                     documents, starts = ids[first + rows[run_no]], places - offsets[rows[run_no]]
                     hashes = span_hashes(data, places, places + LENGTH)
-                    kept, settled = settle(hashes, documents, starts)
+                    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[places].view(f"S{LENGTH}").ravel()
+                    kept, settled = settle(strings, hashes, documents, starts)
                     yield settled
-                    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[places[kept]]
-                    open_strings.append((hashes[kept], documents[kept], starts[kept], strings))
+                    open_strings.append((strings[kept], hashes[kept], documents[kept], starts[kept]))
 
                 shared = known["shared"]
                 if shared.any():
@@ -145,33 +148,56 @@ def candidate_passages(parts: int):
                     part = (mix(keys[shared]) % np.uint64(parts)).astype(np.int32)
                     yield passage_rows(part, ids[first + rows[shared]], froms - offsets[rows[shared]], many[shared], passages)
             if open_strings:
-                hashes, documents, starts, strings = (np.concatenate(x) for x in zip(*open_strings, strict=True))
-                kept, settled = settle(hashes, documents, starts)
+                strings, hashes, documents, starts = (np.concatenate(x) for x in zip(*open_strings, strict=True))
+                kept, settled = settle(strings, hashes, documents, starts)
                 yield settled
                 part = (hashes[kept] % np.uint64(parts)).astype(np.int32)
-                yield passage_rows(part, documents[kept], starts[kept], np.ones(len(part)), [x.tobytes() for x in strings[kept]])
+                yield passage_rows(part, documents[kept], starts[kept], np.ones(len(part)), [x.ljust(LENGTH, b"\0") for x in strings[kept].tolist()])
 
     return run
 
 
-def earlier_matches(suffixes: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Whether each suffix, cut to ``LENGTH`` bytes, also begins in an earlier document.
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value, the place of the nearest smaller one before it, or -1.
 
-    In suffix order, a suffix's longest match in an earlier document is with the
-    previous or the next entry of a smaller document.  As suffixes are cut, equal
-    ones are in document order, so the previous smaller entry is the one to look
-    at, and the match is long enough if it lies among the equal ones: that is, if
-    the first of these belongs to a smaller document.
+    All that lies between a value and its candidate is at least as large, so from a
+    candidate that is too large the search goes on at the candidate's own.
+    """
+    found = np.arange(len(values)) - 1
+    open_places = np.arange(len(values))
+    while len(open_places):
+        at = found[open_places]
+        open_places = open_places[(at >= 0) & (values[at] >= values[open_places])]
+        found[open_places] = found[found[open_places]]
+    return found
+
+
+def common_lengths(suffixes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many first bytes each suffix shares with the one at ``others``; none for -1."""
+    lengths = np.zeros(len(suffixes), np.int64)
+    letters = suffixes.view(np.uint8).reshape(-1, LENGTH)
+    for begin in range(0, len(suffixes), MATCHED):
+        part = slice(begin, begin + MATCHED)
+        differ = letters[part] != letters[others[part]]
+        lengths[part] = np.where(differ.any(axis=1), differ.argmax(axis=1), LENGTH)
+    return np.where(others >= 0, lengths, 0)
+
+
+def previous_factors(suffixes: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """The length of each suffix's longest match that begins in an earlier document, up to ``LENGTH``.
+
+    In suffix order, the longest such match is with the previous or the next suffix
+    of a smaller document.  Equal suffixes are in the order of their documents.
     """
     by_document = np.argsort(documents, kind="stable")
     order = by_document[np.argsort(suffixes[by_document], kind="stable")]
-    ordered = suffixes[order]
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = ordered[1:] != ordered[:-1]
-    first = np.flatnonzero(new)[np.cumsum(new) - 1]
-    matched = np.empty(len(order), dtype=bool)
-    matched[order] = documents[order] > documents[order[first]]
-    return matched
+    ordered, owners = suffixes[order], documents[order]
+    before = previous_smaller(owners)
+    after = len(owners) - 1 - previous_smaller(owners[::-1])[::-1]
+    after[after == len(owners)] = -1
+    lengths = np.empty(len(order), np.int64)
+    lengths[order] = np.maximum(common_lengths(ordered, before), common_lengths(ordered, after))
+    return lengths
 
 
 def match_group(table: pa.Table) -> pa.Table:
@@ -186,7 +212,7 @@ def match_group(table: pa.Table) -> pa.Table:
     if len(rows):
         places = (np.cumsum(sizes) - sizes)[rows] + within
         suffixes = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[places].view(f"S{LENGTH}").ravel()
-        matched = earlier_matches(suffixes, documents[rows])
+        matched = previous_factors(suffixes, documents[rows]) >= LENGTH
         rows, within = rows[matched], within[matched]
     documents, starts = documents[rows], starts[rows] + within
     first, many = string_runs(documents, starts)
