@@ -23,6 +23,7 @@ from coastharm.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PLACED = pa.list_(pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64())]))
 
 
 @lru_cache(maxsize=2)
@@ -35,6 +36,24 @@ def load_encoding(ranks_path: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def packed_ids(ids: np.ndarray) -> bytes:
+    """Token ids as compressed bytes: they are shuffled twice on their way into sequences."""
+    return pa.compress(ids.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sequences with their pieces' ids end to end."""
+    for batch in batches:
+        for begin in range(0, len(batch), 256):
+            part = batch.slice(begin, 256)
+            rows = part["held"].to_pylist()
+            ids = [np.frombuffer(pa.decompress(x["ids"], 4 * x["length"], "zstd", asbytes=True), "<u4") for row in rows for x in row]
+            ends = np.cumsum([0, *(sum(x["length"] for x in row) for row in rows)])
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
+            pieces = [[{name: x[name] for name in ("doc_id", "piece", "start", "length")} for x in row] for row in rows]
+            yield pa.RecordBatch.from_arrays([part["sequence_id"], tokens, pa.array(pieces, PLACED)], ["sequence_id", "token_ids", "pieces"])
+
+
 def piece_lengths(n_ids: int, capacity: int) -> list[int]:
     """Cut a document that is too long into full pieces, after a shorter first one."""
     first = n_ids % capacity
@@ -51,7 +70,7 @@ def cut_documents(ranks_path: str, capacity: int, end_id: int, keep_ids: bool):
                 start = 0
                 for piece, length in enumerate(piece_lengths(len(ids), capacity)):
                     own = ids[start : start + length]
-                    out.append((doc_id, piece, start, length, zlib.crc32(own.tobytes()), own.astype(np.int32))[: 5 + keep_ids])
+                    out.append((doc_id, piece, start, length, zlib.crc32(own.tobytes()), packed_ids(own) if keep_ids else None)[: 5 + keep_ids])
                     start += length
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids])
 
@@ -105,7 +124,7 @@ def pack(documents: DataFrame, ranks_path: str, capacity: int = 2048, end_id: in
     """Place every document, cut into pieces where it is too long, in a sequence.
 
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset, and
-    with ``keep_ids`` also ids, the piece's token ids.
+    with ``keep_ids`` also ids, the piece's token ids as ``packed_ids``.
     Texts are read whole; a NULL or empty text is a document of the end id
     alone.  Only the number of pieces of each length, at most ``capacity``
     numbers, comes to the driver.  There the sequences are planned; each piece
@@ -114,7 +133,7 @@ def pack(documents: DataFrame, ranks_path: str, capacity: int = 2048, end_id: in
     empty result.  Executors find the vocabulary under ``ranks_path``.
     """
     ship_package(documents.sparkSession)
-    columns = PIECES + ", ids array<int>" * keep_ids
+    columns = PIECES + ", ids binary" * keep_ids
     cut = cut_documents(ranks_path, capacity, end_id, keep_ids)
     pieces = written(documents.select("doc_id", "text").mapInPandas(cut, columns), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -143,8 +162,8 @@ def packed_sequences(documents: DataFrame, ranks_path: str, capacity: int = 2048
     """
     piece = F.struct("offset", "doc_id", "piece", "start", "length", "ids")
     packed = pack(documents, ranks_path, capacity, end_id, keep_ids=True).groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("held"))
-    named = lambda x: F.struct(*[x[name].alias(name) for name in ("doc_id", "piece", "start", "length")])
-    return packed.select("sequence_id", F.flatten(F.transform("held", lambda x: x["ids"])).alias("token_ids"), F.transform("held", named).alias("pieces"))
+    placed = "array<struct<doc_id: long, piece: int, start: long, length: long>>"
+    return packed.mapInArrow(unpack_ids, f"sequence_id long, token_ids array<int>, pieces {placed}")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
