@@ -2,10 +2,11 @@
 
 Prefix filtering under two global token orders finds the candidates.  In any
 order of all shingles, two similar sets must share some of their first ones.
-The first order is by hash: a document whose leading shingles are hardly shared
-at all has no partner.  The second puts rare shingles first, so that passages
-which many documents share hardly ever make a candidate.  Only pairs that pass
-both are compared in full.
+The first order is by hash; documents whose leading shingles are hardly shared
+at all have no partner and drop out.  The second puts rare shingles first, so that
+passages which many documents share hardly ever make a candidate.  Pairs found in
+the second order must also share enough leading shingles in the first; only pairs
+that pass both are compared in full.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coastharm.llm.shared_keys import shared_keys
 from coastharm.llm.tables import scratch_folder, written
 from coastharm.llm.text_arrays import LOWER, SPACED_WORD, blocks, gram_hashes, mix, span_hashes, word_bounds
 from coastharm.operators.graph import connected_components
@@ -26,6 +26,8 @@ from coastharm.session import ship_package
 SHINGLE = 5
 #: Two documents link when 100 * intersection >= PERCENT * union.
 PERCENT = 80
+#: Growth of set sizes from one size band to the next; more than between any two linked sets.
+BAND = 1.3
 
 
 def least_shared(n):
@@ -70,28 +72,19 @@ def binary_lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     )
 
 
-def set_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, n_shingles and set_key, which equal sets have in common."""
+def leading_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """doc_id, n_shingles, set_key, which equal sets have in common, and the first shingles by hash."""
     for batch in batches:
         for first, offsets, data in blocks(batch["text"]):
             hashes, starts = shingle_sets(data, offsets)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
             n = np.diff(starts)
             keys = mix(sums[starts[1:]] - sums[starts[:-1]] + n.astype(np.uint64))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][first : first + len(n)], "n_shingles": n, "set_key": keys.view(np.int64)})
-
-
-def leading_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, lists = [], []
-        for first, offsets, data in blocks(batch["text"]):
-            hashes, starts = shingle_sets(data, offsets)
-            n = np.diff(starts)
-            kept = np.arange(len(hashes)) - np.repeat(starts[:-1], n) < np.repeat(leading(n), n)
-            ids.append(batch["doc_id"][first : first + len(n)])
-            lists.append(binary_lists(hashes[kept], np.concatenate([[0], np.cumsum(np.minimum(leading(n), n))])))
-        if ids:
-            yield pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(lists)], ["doc_id", "keys"])
+            taken = np.minimum(leading(n), n)
+            kept = np.arange(len(hashes)) - np.repeat(starts[:-1], n) < np.repeat(taken, n)
+            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(taken)]).astype(np.int32), hashes[kept].view(np.int64))
+            columns = [batch["doc_id"][first : first + len(n)], pa.array(n), pa.array(keys.view(np.int64)), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "leading"])
 
 
 def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,19 +95,22 @@ def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["doc_id"][first : first + len(lists)], lists], ["doc_id", "shingles"])
 
 
-def as_binary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lists = batch["shingles"]
-        starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], binary_lists(lists.flatten().to_numpy(), starts)], ["doc_id", "keys"])
+def counted(rows: DataFrame) -> DataFrame:
+    """The keys found in several ``rows`` (doc_id, key), with how ``many`` have them."""
+    return rows.groupBy("key").agg(F.count("*").alias("many")).where("many > 1")
+
 
+def shared_leading(n: Column) -> Column:
+    """Leading shingles by hash that two similar sets share, when the smaller one has ``n``."""
+    return F.least(F.floor(n / 10) + 1, F.floor((n * PERCENT + 99) / 100))
 
-def with_partners(documents: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Those of ``firsts`` (doc_id, n) whose leading shingles by hash are shared often enough."""
-    shared = shared_keys(documents.select("doc_id", "text"), leading_shingles).groupBy("doc_id").agg(F.count("*").alias("shared"))
-    partner = F.floor((F.col("n") * PERCENT + 99) / 100)  # the smallest one's size
-    asked = F.least(F.floor(partner / 10) + 1, F.floor((partner * PERCENT + 99) / 100))
-    return firsts.join(shared, "doc_id").where(F.col("shared") >= asked).select("doc_id", "n")
+
+def with_partners(firsts: DataFrame) -> DataFrame:
+    """Those of ``firsts`` (doc_id, n, leading) whose leading shingles are shared often enough."""
+    rows = firsts.select("doc_id", F.explode("leading").alias("key"))
+    shared = rows.join(counted(rows), "key", "left_semi").groupBy("doc_id").agg(F.count("*").alias("shared"))
+    smallest_partner = F.floor((F.col("n") * PERCENT + 99) / 100)
+    return firsts.join(shared, "doc_id").where(F.col("shared") >= shared_leading(smallest_partner)).drop("shared")
 
 
 def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -123,18 +119,26 @@ def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     ``place`` counts the set's rarer shingles.  Those that no other set has come
     first; they need no rows of their own.
     """
-    shared = shared_keys(sets, as_binary)
-    ordered = shared.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("many", "key"))).alias("shared"))
+    rows = sets.select("doc_id", F.explode("shingles").alias("key"))
+    ordered = rows.join(counted(rows), "key").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("many", "key"))).alias("shared"))
     own = F.col("n") - F.size("shared")
     room = F.col("n") - F.floor((F.col("n") * PERCENT + 99) / 100) + 1 - own
     return (
-        ordered.join(members, "doc_id")
+        ordered.join(members.select("doc_id", "n"), "doc_id")
         .where(room > 0)
         .select("doc_id", "n", own.alias("own"), F.posexplode(F.slice("shared", 1, room.cast("int"))).alias("at", "found"))
         .select("doc_id", "n", F.col("found.key").alias("key"), (F.col("own") + F.col("at")).alias("place"))
     )
 
 
+def found_by_hash(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that are candidates in the order by hash as well."""
+    a = members.select(F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("leading").alias("a_leading"))
+    b = members.select(F.col("doc_id").alias("b"), F.col("n").alias("b_n"), F.col("leading").alias("b_leading"))
+    shared = F.size(F.array_intersect("a_leading", "b_leading"))
+    return pairs.join(a, "a").join(b, "b").where(shared >= shared_leading(F.least("a_n", "b_n"))).select("a", "b")
+
+
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets are similar enough."""
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").join(
@@ -162,21 +166,54 @@ def linkable(pairs: DataFrame) -> DataFrame:
     )
 
 
-def components_of(members: DataFrame, links: DataFrame) -> DataFrame:
+def components_of(members: DataFrame, links: DataFrame, folder: str | None = None) -> DataFrame:
     joined = connected_components(links).withColumnRenamed("node", "doc_id")
     both = members.join(joined, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
-    return written(both, "components")
+    return written(both, "components", folder)
+
+
+def unjoined(placed: DataFrame) -> DataFrame:
+    """Pairs of ``placed`` rows (doc_id, n, key, place, component) in different components that may link.
+
+    Partners are looked up among sets of about the same size.  A set whose shared
+    shingles come too late for all of those needs no look-up, so a page that many
+    documents hold beside text of their own makes no pairs.
+    """
+    main = placed.groupBy("key").agg(
+        F.min_by("component", F.struct(F.col("place") / F.col("n"), F.col("doc_id"))).alias("main"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+    )
+    band = F.floor(F.log("n") / F.log(F.lit(BAND)))
+    open_keys = placed.join(main.where("low < high").select("key", "main"), "key").withColumn("band", band)
+    # may_link() asks of either set: PERCENT * the other's size <= reach.
+    reach = 100 * F.col("n") - (100 + PERCENT) * F.col("place")
+    every = open_keys.select(
+        "key",
+        F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"),
+        reach.alias("other_reach"),
+        *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component")],
+    )
+    best = every.groupBy("key", "band").agg(F.max("other_reach").alias("farthest"), F.min("other_n").alias("smallest"))
+    # Of two sets in different components, at least one is outside its pivot's.
+    outside = (
+        open_keys.where("component != main")
+        .join(best, ["key", "band"])
+        .where((PERCENT * F.col("n") <= F.col("farthest")) & (PERCENT * F.col("smallest") <= reach))
+        .select("key", "band", "doc_id", "n", "place", "component")
+    )
+    return outside.join(every, ["key", "band"]).where((F.col("component") != F.col("other_component")) & may_link())
 
 
 def linked_components(documents: DataFrame, firsts: DataFrame, scratch: str) -> DataFrame:
-    """doc_id and component of those ``firsts`` (doc_id, n) that may have a partner.
+    """doc_id and component of those ``firsts`` (doc_id, n, leading) that may have a partner.
 
     All candidates with a shingle in common are first compared with one of them,
     that with the fewest rarer shingles.  In a group of edited copies this is the
     least edited one, which joins most of them.  Then the candidate pairs that are
     not yet in one component are compared, so no link is lost.
     """
-    members = written(with_partners(documents, firsts), "members", scratch)
+    members = written(with_partners(firsts).dropDuplicates(["doc_id"]), "members", scratch)
     sets = written(
         documents.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, shingles array<long>"),
         "whole-sets",
@@ -187,19 +224,10 @@ def linked_components(documents: DataFrame, firsts: DataFrame, scratch: str) ->
     member = F.struct("doc_id", "n", "place")
     pivots = rare.groupBy("key").agg(F.min_by(member, F.struct(F.col("place") / F.col("n"), F.col("doc_id"))).alias("pivot"))
     stars = rare.join(pivots, "key").select("doc_id", "n", "place", *[F.col(f"pivot.{c}").alias(f"other_{c}") for c in ("doc_id", "n", "place")])
-    links = written(similar(linkable(stars), sets), "links-to-pivots", scratch)
+    links = written(similar(found_by_hash(linkable(stars), members), sets), "links-to-pivots", scratch)
 
-    placed = rare.join(components_of(members, links), "doc_id")
-    main = placed.groupBy("key").agg(
-        F.min_by("component", F.struct(F.col("place") / F.col("n"), F.col("doc_id"))).alias("main"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-    )
-    # Of two sets in different components, at least one is outside its pivot's.
-    outside = placed.join(main.where("low < high"), "key").where("component != main").drop("main", "low", "high")
-    every = placed.select("key", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component")])
-    rest = outside.join(every, (outside["key"] == every["key"]) & (F.col("component") != F.col("other_component")) & may_link())
-    more = written(similar(linkable(rest), sets), "other-links", scratch)
+    rest = unjoined(rare.join(components_of(members, links, scratch), "doc_id"))
+    more = written(similar(found_by_hash(linkable(rest), members), sets), "other-links", scratch)
     return components_of(members, links.unionByName(more))
 
 
@@ -210,30 +238,34 @@ def link(documents: DataFrame) -> DataFrame:
     case.  A text of fewer than five words has one shingle, all its words.  NULL
     and wordless texts have none and link with nothing.  Documents with equal
     sets are linked through the first of them, so copies are never paired.
-    Repeated rows give repeated rows.
+    Repeated rows give repeated rows.  Rows without a doc_id link with nothing
+    and have no component.
     """
     ship_package(documents.sparkSession)
-    keyed = written(
-        documents.select("doc_id", "text").mapInArrow(set_keys, "doc_id long, n_shingles long, set_key long"), "shingle-sets"
-    )
-    classes = keyed.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    firsts = classes.select(F.col("first_id").alias("doc_id"), F.col("n_shingles").alias("n"))
     with scratch_folder(documents.sparkSession) as scratch:
-        components = linked_components(documents, firsts, scratch)
+        schema = "doc_id long, n_shingles long, set_key long, leading array<long>"
+        prepared = written(documents.select("doc_id", "text").mapInArrow(leading_shingles, schema), "leading-shingles", scratch)
+        keyed = written(prepared.drop("leading"), "shingle-sets")
+        named = keyed.where("n_shingles > 0 and doc_id is not null")
+        classes = named.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
+        firsts = prepared.join(classes.withColumnRenamed("first_id", "doc_id"), ["doc_id", "set_key", "n_shingles"], "left_semi")
+        components = linked_components(documents, firsts.select("doc_id", F.col("n_shingles").alias("n"), "leading"), scratch)
     return (
         keyed.join(classes, ["set_key", "n_shingles"], "left")
         .join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id")).alias("component_id"))
     )
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """The document with the least doc_id of each component, with all its columns.
 
-    Documents without words are kept.  Rows with one doc_id count as one document.
+    Documents without words are kept, and so are all rows without a doc_id.  Rows
+    with one doc_id count as one document.
     """
     firsts = link(documents).where("doc_id = component_id").select("doc_id")
-    return documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(documents.where("doc_id is null"))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
