@@ -28,6 +28,7 @@ SHINGLE = 5
 PERCENT = 80
 #: Growth of set sizes from one size band to the next; more than between any two linked sets.
 BAND = 1.3
+LEADING_SCHEMA = "doc_id long, n_shingles long, set_key long, leading array<long>"
 
 
 def least_shared(n):
@@ -87,6 +88,11 @@ def leading_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "leading"])
 
 
+def set_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in leading_shingles(batches):
+        yield batch.select(["doc_id", "n_shingles", "set_key"])
+
+
 def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, offsets, data in blocks(batch["text"]):
@@ -95,22 +101,31 @@ def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["doc_id"][first : first + len(lists)], lists], ["doc_id", "shingles"])
 
 
-def counted(rows: DataFrame) -> DataFrame:
-    """The keys found in several ``rows`` (doc_id, key), with how ``many`` have them."""
-    return rows.groupBy("key").agg(F.count("*").alias("many")).where("many > 1")
+def least(n: Column) -> Column:
+    """``least_shared`` as a column."""
+    return F.floor((n * PERCENT + 99) / 100)
 
 
 def shared_leading(n: Column) -> Column:
     """Leading shingles by hash that two similar sets share, when the smaller one has ``n``."""
-    return F.least(F.floor(n / 10) + 1, F.floor((n * PERCENT + 99) / 100))
+    return F.least(F.floor(n / 10) + 1, least(n))
+
 
+def n_leading(n: Column) -> Column:
+    """``leading`` as a column."""
+    return n - least(n) + shared_leading(n)
 
-def with_partners(firsts: DataFrame) -> DataFrame:
-    """Those of ``firsts`` (doc_id, n, leading) whose leading shingles are shared often enough."""
-    rows = firsts.select("doc_id", F.explode("leading").alias("key"))
-    shared = rows.join(counted(rows), "key", "left_semi").groupBy("doc_id").agg(F.count("*").alias("shared"))
-    smallest_partner = F.floor((F.col("n") * PERCENT + 99) / 100)
-    return firsts.join(shared, "doc_id").where(F.col("shared") >= shared_leading(smallest_partner)).drop("shared")
+
+def with_partners(documents: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Those of ``firsts`` (doc_id, n, set_key) that share enough leading shingles with other sets.
+
+    Shingles that only one set has are counted, for which one aggregation does.
+    """
+    rows = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(leading_shingles, LEADING_SCHEMA)
+    found = rows.select("set_key", F.explode("leading").alias("key")).groupBy("key").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
+    own = found.where("set_key = last").groupBy("set_key").agg(F.count("*").alias("own"))
+    shared = n_leading(F.col("n")) - F.coalesce("own", F.lit(0))
+    return firsts.join(own, "set_key", "left").where(shared >= shared_leading(least(F.col("n")))).select("doc_id", "n")
 
 
 def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -120,23 +135,26 @@ def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     first; they need no rows of their own.
     """
     rows = sets.select("doc_id", F.explode("shingles").alias("key"))
-    ordered = rows.join(counted(rows), "key").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("many", "key"))).alias("shared"))
+    shared = rows.groupBy("key").agg(F.count("*").alias("many")).where("many > 1")
+    ordered = rows.join(shared, "key").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("many", "key"))).alias("shared"))
     own = F.col("n") - F.size("shared")
-    room = F.col("n") - F.floor((F.col("n") * PERCENT + 99) / 100) + 1 - own
+    room = F.col("n") - least(F.col("n")) + 1 - own
     return (
-        ordered.join(members.select("doc_id", "n"), "doc_id")
+        ordered.join(members, "doc_id")
         .where(room > 0)
         .select("doc_id", "n", own.alias("own"), F.posexplode(F.slice("shared", 1, room.cast("int"))).alias("at", "found"))
         .select("doc_id", "n", F.col("found.key").alias("key"), (F.col("own") + F.col("at")).alias("place"))
     )
 
 
-def found_by_hash(pairs: DataFrame, members: DataFrame) -> DataFrame:
+def found_by_hash(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) that are candidates in the order by hash as well."""
-    a = members.select(F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("leading").alias("a_leading"))
-    b = members.select(F.col("doc_id").alias("b"), F.col("n").alias("b_n"), F.col("leading").alias("b_leading"))
+    n = F.size("shingles")
+    firsts = sets.select("doc_id", n.alias("n"), F.slice("shingles", 1, n_leading(n).cast("int")).alias("leading"))
+    a, b = (firsts.select(*[F.col(c).alias(f"{side}_{c}") for c in firsts.columns]) for side in "ab")
     shared = F.size(F.array_intersect("a_leading", "b_leading"))
-    return pairs.join(a, "a").join(b, "b").where(shared >= shared_leading(F.least("a_n", "b_n"))).select("a", "b")
+    both = pairs.join(a, F.col("a") == F.col("a_doc_id")).join(b, F.col("b") == F.col("b_doc_id"))
+    return both.where(shared >= shared_leading(F.least("a_n", "b_n"))).select("a", "b")
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -206,14 +224,14 @@ def unjoined(placed: DataFrame) -> DataFrame:
 
 
 def linked_components(documents: DataFrame, firsts: DataFrame, scratch: str) -> DataFrame:
-    """doc_id and component of those ``firsts`` (doc_id, n, leading) that may have a partner.
+    """doc_id and component of those ``firsts`` (doc_id, n, set_key) that may have a partner.
 
     All candidates with a shingle in common are first compared with one of them,
     that with the fewest rarer shingles.  In a group of edited copies this is the
     least edited one, which joins most of them.  Then the candidate pairs that are
     not yet in one component are compared, so no link is lost.
     """
-    members = written(with_partners(firsts).dropDuplicates(["doc_id"]), "members", scratch)
+    members = written(with_partners(documents, firsts), "members", scratch)
     sets = written(
         documents.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(whole_sets, "doc_id long, shingles array<long>"),
         "whole-sets",
@@ -224,10 +242,10 @@ def linked_components(documents: DataFrame, firsts: DataFrame, scratch: str) ->
     member = F.struct("doc_id", "n", "place")
     pivots = rare.groupBy("key").agg(F.min_by(member, F.struct(F.col("place") / F.col("n"), F.col("doc_id"))).alias("pivot"))
     stars = rare.join(pivots, "key").select("doc_id", "n", "place", *[F.col(f"pivot.{c}").alias(f"other_{c}") for c in ("doc_id", "n", "place")])
-    links = written(similar(found_by_hash(linkable(stars), members), sets), "links-to-pivots", scratch)
+    links = written(similar(found_by_hash(linkable(stars), sets), sets), "links-to-pivots", scratch)
 
     rest = unjoined(rare.join(components_of(members, links, scratch), "doc_id"))
-    more = written(similar(found_by_hash(linkable(rest), members), sets), "other-links", scratch)
+    more = written(similar(found_by_hash(linkable(rest), sets), sets), "other-links", scratch)
     return components_of(members, links.unionByName(more))
 
 
@@ -242,14 +260,11 @@ def link(documents: DataFrame) -> DataFrame:
     and have no component.
     """
     ship_package(documents.sparkSession)
+    keyed = written(documents.select("doc_id", "text").mapInArrow(set_keys, "doc_id long, n_shingles long, set_key long"), "shingle-sets")
+    classes = keyed.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
+    firsts = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), F.col("n_shingles").alias("n"), "set_key")
     with scratch_folder(documents.sparkSession) as scratch:
-        schema = "doc_id long, n_shingles long, set_key long, leading array<long>"
-        prepared = written(documents.select("doc_id", "text").mapInArrow(leading_shingles, schema), "leading-shingles", scratch)
-        keyed = written(prepared.drop("leading"), "shingle-sets")
-        named = keyed.where("n_shingles > 0 and doc_id is not null")
-        classes = named.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-        firsts = prepared.join(classes.withColumnRenamed("first_id", "doc_id"), ["doc_id", "set_key", "n_shingles"], "left_semi")
-        components = linked_components(documents, firsts.select("doc_id", F.col("n_shingles").alias("n"), "leading"), scratch)
+        components = linked_components(documents, firsts, scratch)
     return (
         keyed.join(classes, ["set_key", "n_shingles"], "left")
         .join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
