@@ -67,12 +67,6 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return hashes[new], np.searchsorted(rows[new], np.arange(len(offsets)))
 
 
-def binary_lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(
-        pa.binary(), len(starts) - 1, [None, pa.py_buffer((starts * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))]
-    )
-
-
 def leading_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, n_shingles, set_key, which equal sets have in common, and the first shingles by hash."""
     for batch in batches:
