@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coastharm.functions.normal import two_sided_p
 from coastharm.session import work_dir
 
 
@@ -163,6 +164,28 @@ def mann_kendall(medians: DataFrame, series_keys: Sequence[str], min_years: int
     return trends(medians, series_keys, min_years).drop("first_year", "last_year", "slope")
 
 
+def coastwide_trends(medians: DataFrame, series_keys: Sequence[str], place: str, min_years: int = 5) -> DataFrame:
+    """One trend and its significance over all places that have a series of their own.
+
+    Adds up the places' Mann-Kendall S and its variances, which allow for years
+    of equal median, and takes the median of all their pairwise slopes.
+    """
+    keys = [k for k in series_keys if k != place]
+    ties = F.transform("pts", lambda p: F.size(F.filter("pts", lambda q: q["m"] == p["m"])))
+    spread = lambda n: (n - 1) * (2 * n + 5)
+    tied = F.aggregate(ties, F.lit(0).cast("bigint"), lambda total, t: total + spread(t))
+    series = _with_tau(_series_arrays(medians, series_keys, min_years)).select(
+        *keys,
+        "s",
+        (F.col("n_years").cast("bigint") * spread(F.col("n_years")) - tied).alias("v"),
+        _pair_values(lambda a, b: (b["m"] - a["m"]) / (b["y"] - a["y"])).alias("slopes"),
+    )
+    summed = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("stations"), F.sum("s").alias("s"), F.sum("v").alias("v"))
+    slopes = group_median(series.select(*keys, F.explode("slopes").alias("slope")), keys, "slope", out="slope")
+    z = F.when(F.col("s") == 0, 0.0).otherwise((F.col("s") - F.signum("s")) / F.sqrt(F.col("v") / 18))
+    return join_groups(summed.withColumn("z", z), slopes, keys).select(*keys, "stations", "s", "z", two_sided_p("z").alias("p_value"), "slope")
+
+
 def flag_outliers(rows: DataFrame, keys: Sequence[str], value: str = "value", threshold: float = 3.5) -> DataFrame:
     """Rows whose robust z-score of ln(value) exceeds ``threshold``.
 
@@ -173,16 +196,17 @@ def flag_outliers(rows: DataFrame, keys: Sequence[str], value: str = "value", th
     keys = list(keys)
     logged = rows.withColumn("__x", F.log(F.col(value)))
     med = group_median(logged, keys, "__x", out="__m")
-    with_m = _join_groups(logged, med, keys)
+    with_m = join_groups(logged, med, keys)
     dev = with_m.withColumn("__d", F.abs(F.col("__x") - F.col("__m")))
     mad = group_median(dev, keys, "__d", out="__mad")
-    scored = _join_groups(dev, mad, keys).withColumn(
+    scored = join_groups(dev, mad, keys).withColumn(
         "z", (F.col("__x") - F.col("__m")) / (F.lit(1.4826) * F.col("__mad"))
     )
     return scored.where((F.col("__mad") > 0) & (F.abs("z") > threshold)).drop("__x", "__m", "__d", "__mad")
 
 
-def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row with its group's columns; NULL keys match each other."""
     renamed = groups.select(*[F.col(k).alias(f"__g_{k}") for k in keys], *[c for c in groups.columns if c not in keys])
     cond = None
     for k in keys:

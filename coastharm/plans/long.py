@@ -167,6 +167,15 @@ def pfas_liver_equivalent(staged: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
+def converted_measurements(staged: DataFrame, factors: DataFrame) -> DataFrame:
+    """The contaminant rows of the long table without positions and covariates.
+
+    For work that needs neither, this saves two joins with tables as large as the feed.
+    """
+    rows = attach_factors(recode_measurements(exclude_group(staged)), unpivot_factors(factors))
+    return convert_tissue(rows).where(F.col("value").isNotNull())
+
+
 def harmonize_long(
     features: DataFrame,
     lookup: DataFrame,
