@@ -20,8 +20,9 @@ from coastharm.functions.normal import log_cdf_and_ratio
 from coastharm.operators.stats import join_groups
 from coastharm.session import ship_package, work_dir
 
-#: A group is settled when its next step is smaller than this, in standard deviations.
-SETTLED = 1e-11
+#: A group is settled when its next step, which is the last, is smaller than this in standard deviations.
+#: Each step about squares the distance left.
+SETTLED = 1e-7
 #: Where a group stands (theta = mean / sd and eta = 1 / sd), its likelihood there, and the step it tries next.
 STATE = {"theta": 0.0, "eta": 1.0, "likelihood": float("-inf"), "d_theta": 0.0, "d_eta": 0.0, "settled": False}
 SUMS = ["s_log", "s_ratio", "s_ratio_x", "s_bend", "s_bend_x", "s_bend_xx"]
@@ -90,7 +91,9 @@ def fit_censored(limits: DataFrame, groups: DataFrame, keys: Sequence[str]) -> D
         step = spark.read.schema(state.schema).parquet(folder)
         found.append(step.where("settled"))
         state = step.where("not settled")
-    return reduce(DataFrame.unionByName, found).select(*keys, "theta", "eta")
+    return reduce(DataFrame.unionByName, found).select(
+        *keys, (F.col("theta") + F.col("d_theta")).alias("theta"), (F.col("eta") + F.col("d_eta")).alias("eta")
+    )
 
 
 def censored_levels(rows: DataFrame, keys: Sequence[str], value: str = "value", censored: str = "is_censored") -> DataFrame:

@@ -75,7 +75,12 @@ def exclude_purposes(df: DataFrame, excluded: Sequence[str] = EXCLUDED_PURPOSES,
 
 def require_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows where any of ``columns`` is NULL or NaN."""
-    return df.dropna(subset=list(columns))
+    types = dict(df.dtypes)
+    for name in columns:
+        df = df.where(F.col(name).isNotNull())
+        if types[name] in ("double", "float"):
+            df = df.where(~F.isnan(name))
+    return df
 
 
 def filter_allow_list(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from coastharm.functions import dates, vocab
 from coastharm.functions.geo import reproject
-from coastharm.operators.columns import conform_schema
+from coastharm.operators.columns import conform_schema, select_rename
 from coastharm.operators.filters import (
     DEFAULT_SCOPE,
     EXCLUDED_PURPOSES,
@@ -29,6 +29,7 @@ from coastharm.operators.filters import (
     exclude_group,
     exclude_purposes,
     filter_scope,
+    require_values,
 )
 from coastharm.operators.joins import inner_join_dimension, left_join_dimension, null_safe_left_join
 from coastharm.operators.measures import censor_from_flag, convert_tissue
@@ -45,20 +46,15 @@ STAGED_COLUMNS = [
 
 def lookup_dimension(lookup: DataFrame) -> DataFrame:
     """The four lookup columns the jobs use, with the code renamed."""
-    return lookup.select(
-        F.col("UNIK_PARAMETERKOD").alias("contaminant_code_SGU"),
-        "contaminant",
-        "substance_group",
-        "CAS_number",
-    )
+    same = ["contaminant", "substance_group", "CAS_number"]
+    return select_rename(lookup, {"UNIK_PARAMETERKOD": "contaminant_code_SGU"} | {name: name for name in same})
 
 
 def reported_measurements(
     features: DataFrame, scope: Scope = DEFAULT_SCOPE, excluded_purposes: Sequence[str] = EXCLUDED_PURPOSES
 ) -> DataFrame:
     """Delivered rows in scope, of a regional purpose and with a value, unchanged."""
-    rows = exclude_purposes(filter_scope(features, scope), excluded_purposes)
-    return rows.where(F.col("matvardetal").isNotNull() & ~F.isnan("matvardetal"))
+    return require_values(exclude_purposes(filter_scope(features, scope), excluded_purposes), ["matvardetal"])
 
 
 def stage_measurements(
