@@ -22,7 +22,7 @@ class Template:
     label: str
     words: str
     exact: bool = False  # every place must match word for word
-    telling: str = ""  # words, such as a version number, that a span must hold where the template has them
+    telling: tuple[str, ...] = ()  # words, such as a version number, that a span must hold where the template has them
 
 
 PHRASES = (
@@ -35,16 +35,43 @@ PHRASES = (
 #: Opening words of common notices.
 NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    Template("gpl-3", "licensed under the gnu general public license version 3", telling="version 3"),
-    Template("gpl-2", "licensed under the gnu general public license version 2", telling="version 2"),
-    Template("apache-2", "licensed under the apache license version 2 0", telling="version 2 0"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", telling="by nc 4 0"),
-    Template("cc-by-sa", "licensed under cc by sa 4 0", telling="by sa 4 0"),
-    Template("cc-by-nc-sa", "licensed under cc by nc sa 4 0", telling="by nc sa 4 0"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain"),
+    Template("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", telling=("gnu general",)),
+    Template("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license", telling=("gnu lesser general",)),
+    Template("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license", telling=("gnu affero general",)),
+    Template("gpl-2", "licensed under the gnu general public license version 2", telling=("gnu general", "version 2")),
+    Template("gpl-3", "licensed under the gnu general public license version 3", telling=("gnu general", "version 3")),
+    Template("lgpl-2.1", "licensed under the gnu lesser general public license version 2 1", telling=("gnu lesser general", "version 2 1")),
+    Template("lgpl-3", "licensed under the gnu lesser general public license version 3", telling=("gnu lesser general", "version 3")),
+    Template("agpl-3", "licensed under the gnu affero general public license version 3", telling=("gnu affero general", "version 3")),
+    Template("apache-2", "licensed under the apache license version 2 0", telling=("version 2 0",)),
+    Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", telling=("mozilla public", "v 2 0")),
+    Template("epl-2", "made available under the terms of the eclipse public license 2 0", telling=("eclipse public", "license 2 0")),
+    Template("cc-by-nc", "licensed under cc by nc 4 0", telling=("by nc 4 0",)),
+    Template("cc-by-sa", "licensed under cc by sa 4 0", telling=("by sa 4 0",)),
+    Template("cc-by-nc-sa", "licensed under cc by nc sa 4 0", telling=("by nc sa 4 0",)),
 )
 
+#: Names in SPDX-License-Identifier lines, as words, and their labels.
+IDENTIFIERS = {
+    "mit": "mit",
+    "isc": "isc",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "unlicense": "unlicense",
+    "gpl 2 0": "gpl-2",
+    "gpl 3 0": "gpl-3",
+    "lgpl 2 1": "lgpl-2.1",
+    "lgpl 3 0": "lgpl-3",
+    "agpl 3 0": "agpl-3",
+    "apache 2 0": "apache-2",
+    "mpl 2 0": "mpl-2",
+    "epl 2 0": "epl-2",
+}
+IDENTIFIER_LINES = tuple(Template(label, f"spdx license identifier {name}", telling=(f"identifier {name}",)) for name, label in IDENTIFIERS.items())
+
 #: Share of a notice's grams that a span must hold.
 LEAST_COVERAGE = 0.8
 #: Words that an edit may add to or take from a notice at one place.
@@ -87,12 +114,14 @@ def template_grams(templates: tuple[Template, ...]) -> list[tuple[int, int, int]
 
 def telling_places(template: Template) -> list[int]:
     """Places of the grams that make up a template's telling words."""
-    words, telling = template.words.split(), template.telling.split()
-    starts = [i for i in range(len(words)) if telling and words[i : i + len(telling)] == telling]
-    return [i + j for i in starts for j in range(len(telling) - GRAM + 1)]
+    words, places = template.words.split(), []
+    for telling in map(str.split, template.telling):
+        starts = [i for i in range(len(words)) if words[i : i + len(telling)] == telling]
+        places += [i + j for i in starts for j in range(len(telling) - GRAM + 1)]
+    return places
 
 
-def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES) -> DataFrame:
+def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES + IDENTIFIER_LINES) -> DataFrame:
     """Find every template's places in every whole text.
 
     All word grams are joined with the templates' grams.  A match votes for its
@@ -104,7 +133,8 @@ def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTIC
     those of its telling words, and is not much longer than it.
 
     Returns a row for each doc_id with n_words and places, an array of (template,
-    label, exact, start, coverage).  NULL and empty texts have no words.  The
+    label, exact, start, coverage).  NULL and empty texts have no words.  Repeated
+    rows give one row, and rows without a doc_id are left out.  The
     table of template grams is as small as the templates.
     """
     spark = documents.sparkSession
@@ -115,7 +145,7 @@ def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTIC
     labels = F.array(*[F.lit(t.label) for t in templates])
     telling = F.array(*[F.array(*[F.lit(place) for place in telling_places(t)]).cast("array<int>") for t in templates])
 
-    grams = documents.select("doc_id", "text").mapInArrow(all_grams, "doc_id long, gram long, place long")
+    grams = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(all_grams, "doc_id long, gram long, place long")
     votes = (
         grams.join(F.broadcast(table), "gram")
         .groupBy("doc_id", "template", (F.col("place") - F.col("at")).alias("diagonal"))
