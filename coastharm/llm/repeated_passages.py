@@ -26,6 +26,8 @@ from coastharm.session import ship_package
 LENGTH = 50
 #: Suffixes compared at once.
 MATCHED = 1 << 16
+#: Text for each group of keys that is counted, and of suffixes that is sorted, in one go.
+COUNTED_BYTES, SORTED_BYTES = 1 << 25, 1 << 21
 #: Bytes hashed for a key.
 KEY_BYTES = 24
 
@@ -263,16 +265,21 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     long enough, and takes no further part.  NULL texts are empty; texts shorter
     than a passage stay as they are.  Rows without a doc_id have no place in the
     order and are left out.
+
+    The number of groups to sort follows the size of the corpus, so that a group
+    stays small however large the corpus is.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    n_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    least = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = least + n_bytes // SORTED_BYTES
     hashed = texts.select("doc_id", F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two"))
     firsts = hashed.groupBy("one", "two").agg(F.min("doc_id").alias("first_id"))
     copies = hashed.join(firsts, ["one", "two"]).where("doc_id > first_id").select("doc_id", F.lit(True).alias("copied"))
 
-    keys = shared_keys(texts, sampled_keys)
+    keys = shared_keys(texts, sampled_keys, least + n_bytes // COUNTED_BYTES)
     is_common = F.col("many") == VERY_MANY
     asked = keys.groupBy("doc_id").agg(
         F.collect_set(F.when(~is_common, F.col("key"))).alias("shared"), F.collect_set(F.when(is_common, F.col("key"))).alias("common")

@@ -46,20 +46,22 @@ def _pack(ranges: int, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             rows = {"part": [], "kind": [], "docs": [], "keys": []}
 
             def send(kind: int, keys: np.ndarray, docs: np.ndarray) -> None:
-                cuts = [0, *np.searchsorted(keys, edges), len(keys)]
-                for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    if b > a:
-                        for name, x in zip(rows, (part, kind, planes(docs[a:b]), planes(keys[a:b].view(np.int64))), strict=True):
-                            rows[name].append(x)
+                parts = np.searchsorted(edges, keys, "right")
+                cuts = np.flatnonzero(np.diff(parts, prepend=-1, append=ranges))
+                for a, b in zip(cuts.tolist(), cuts[1:].tolist(), strict=False):
+                    for name, x in zip(rows, (int(parts[a]), kind, planes(docs[a:b]), planes(keys[a:b].view(np.int64))), strict=True):
+                        rows[name].append(x)
 
             send(0, keys[~common], docs[~common])
             send(1, named, np.zeros(len(named), np.int64))
             # Very common keys are known to be shared: their documents are dealt out evenly.
-            for part in range(ranges if common.any() else 0):
-                own = slice(part, None, ranges)
-                if len(docs[common][own]):
-                    for name, x in zip(rows, (part, 2, planes(docs[common][own]), planes(keys[common][own].view(np.int64))), strict=True):
-                        rows[name].append(x)
+            common_docs, common_keys = docs[common], keys[common].view(np.int64)
+            shares = min(ranges, -(-len(common_keys) // COMMON))
+            begin = int(common_keys[0]) % ranges if shares else 0
+            for share in range(shares):
+                own = slice(share, None, shares)
+                for name, x in zip(rows, ((begin + share) % ranges, 2, planes(common_docs[own]), planes(common_keys[own])), strict=True):
+                    rows[name].append(x)
             yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("docs", pa.binary()), ("keys", pa.binary())]))
 
     return run
@@ -86,15 +88,15 @@ def _count(table: pa.Table) -> pa.Table:
     )
 
 
-def shared_keys(documents: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+def shared_keys(documents: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], ranges: int) -> DataFrame:
     """The keys that occur in two documents or more, with each of their documents.
 
     ``keys_of`` turns batches of ``documents`` into batches of doc_id (long) and
     keys, the document's different keys as binary 64-bit numbers.  Returns doc_id, key and many, the number of documents
     with that key.  A key that is very common in any batch of documents has
     ``many`` = ``VERY_MANY`` everywhere.  Such keys are never gathered: each batch
-    names them once, and their documents are dealt out evenly.
+    names them once, and their documents are dealt out evenly.  Keys are counted in
+    ``ranges`` groups; let their number grow with the documents.
     """
-    ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = documents.mapInArrow(_pack(ranges, keys_of), "part int, kind int, docs binary, keys binary")
     return packed.groupBy("part").applyInArrow(_count, "doc_id long, key long, many long")
