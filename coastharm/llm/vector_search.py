@@ -35,6 +35,17 @@ def takes_part(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, finite), F.lit(False))
 
 
+def packed_units(units: np.ndarray) -> bytes:
+    """Whole numbers in two bytes each where all fit, else as doubles."""
+    return units.astype("<i2" if np.abs(units).max(initial=0) < 2**15 else "<f8").tobytes()
+
+
+def unpacked_units(packed: bytes, vectors: int, dims: int) -> np.ndarray:
+    """The doubles of ``packed_units``, a row for each vector."""
+    kind = "<i2" if len(packed) == 2 * vectors * dims else "<f8"
+    return np.frombuffer(packed, kind).reshape(vectors, dims).astype(np.float64)
+
+
 def pack_blocks(size: int, scale: int):
     """Blocks of up to ``size`` vectors of one length, with components in whole units of 1 / ``scale``."""
 
@@ -47,7 +58,7 @@ def pack_blocks(size: int, scale: int):
                 units = np.floor(batch["vector"].take(rows).flatten().to_numpy().reshape(len(ids), dims) * scale)
                 parts = [slice(i, i + size) for i in range(0, len(ids), size)]
                 yield pa.RecordBatch.from_pydict(
-                    {"dims": pa.array([dims] * len(parts), pa.int32()), "ids": [ids[x].tobytes() for x in parts], "units": [units[x].tobytes() for x in parts]}
+                    {"dims": pa.array([dims] * len(parts), pa.int32()), "ids": [ids[x].tobytes() for x in parts], "units": [packed_units(units[x]) for x in parts]}
                 )
 
     return run
@@ -107,9 +118,9 @@ def multiply_tiles(k: int):
                         yield merged()
                     key, lists, shard = (tile["shard"], tile["query_block"]), [], tile["shard"]
                     queries = np.frombuffer(batch["query_ids"][i].as_py(), np.int64)
-                    units = np.frombuffer(batch["query_units"][i].as_py()).reshape(len(queries), tile["dims"])
+                    units = unpacked_units(batch["query_units"][i].as_py(), len(queries), tile["dims"])
                 ids = np.frombuffer(tile["ids"], np.int64)
-                scores = products(units, np.frombuffer(tile["units"]).reshape(len(ids), tile["dims"]))
+                scores = products(units, unpacked_units(tile["units"], len(ids), tile["dims"]))
                 scores[queries[:, None] == ids] = OWN
                 lists.append(best_of_tile(scores, ids, k))
         if lists:
@@ -155,7 +166,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 10, scale: int =
         F.explode(F.sequence(F.lit(0), F.lit(max(shards, 1) - 1))).alias("shard"), "dims", "query_block", F.col("ids").alias("query_ids"), F.col("units").alias("query_units")
     )
     right = blocks.select(F.pmod(F.xxhash64("block"), F.lit(max(shards, 1))).cast("int").alias("shard"), "dims", "ids", "units")
-    lists = left.join(right, ["shard", "dims"]).mapInArrow(multiply_tiles(k), "query_id long, shard long, id long, score long")
+    # Every shard needs a copy of all queries.  Together these are far larger than the table
+    # that Spark judges them by, so they are shuffled and never collected for a broadcast.
+    lists = left.hint("merge").join(right, ["shard", "dims"]).mapInArrow(multiply_tiles(k), "query_id long, shard long, id long, score long")
     return merge_lists(lists, k, shards).select("query_id", "rank", "id", "score")
 
 

@@ -45,3 +45,17 @@ def test_large_products_are_exact():
     assert vector_search.products(a, b).tolist() == [[2**40 * (2**20 + 1) + 3, 2**40 + 3]]
     with pytest.raises(OverflowError):
         vector_search.products(np.array([[2.0**40]]), np.array([[2.0**40]]))
+
+
+def test_queries_are_not_collected_for_every_shard(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0], None, None) for i in range(40)], SCHEMA)
+    found = vector_search.nearest(table.where("vec_id % 10 = 0"), table, 3)
+    join = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "leftHint=(strategy=merge)" in join
+    assert found.count() == 12 and "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packed_units_come_back_whole():
+    for units in ([[-1024.0, 1023.0], [0.0, 32767.0]], [[2.0**40, -3.0], [1.0, 2.0]], [[-32768.0, 0.0]]):
+        packed = vector_search.packed_units(np.array(units))
+        assert vector_search.unpacked_units(packed, len(units), 2).tolist() == units
