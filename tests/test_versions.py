@@ -7,6 +7,7 @@ import math
 
 from coastharm.jobs.exports import harmonize_long_job, harmonize_wide_job
 from coastharm.jobs.workbooks import sink_workbooks_job
+from coastharm.operators.quality import latest_per_key
 from coastharm.operators.releases import release_changes
 from coastharm.session import local_path, work_dir
 from coastharm.sources import versions
@@ -49,6 +50,15 @@ def test_readers_need_the_last_snapshot_only(spark):
     assert rows_of(table) == [(0, 9.0), (1, 7.0), (2, 8.0)]
 
 
+def test_a_merge_leaves_picking_versions_to_the_reader(spark, monkeypatch):
+    picked = []
+    monkeypatch.setattr(versions, "latest_per_key", lambda rows, *by: picked.append(by) or latest_per_key(rows, *by))
+    table = KeyedTable(spark, work_dir(spark, "appended"), spark.createDataFrame([], SCHEMA).schema)
+    table.merge(spark.createDataFrame([(1, DAY[1], 1.0), (1, DAY[3], 3.0), (1, DAY[2], 2.0)], SCHEMA), "a")
+    assert not picked
+    assert rows_of(table) == [(1, 3.0)] and len(picked) == 1
+
+
 def test_release_changes_name_what_differs(spark):
     schema = "feature_id long, fetched_at timestamp, matvardetal double, enhet string, contaminant string"
     nan = math.nan
