@@ -13,15 +13,21 @@ from coastharm.operators import assessment, censored, effects, stats
 from coastharm.operators.filters import BIOLOGICAL_GROUP
 from coastharm.operators.reshape import sample_covariates, unpivot_factors
 from coastharm.plans.long import converted_measurements, stage_measurements
-from coastharm.session import ship_package
+from coastharm.session import ship_package, work_dir
 
 LIPID_BASED = ("BFRs", "PCBs")
 
 
 def specimen_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of every measurement, one row per specimen."""
+    """The current version of every measurement, one row per specimen.
+
+    The staged rows are written once, since lists of contaminants and of biological
+    measures both start from them and the current table is costly to read.
+    """
     t = Tables(spark, folder)
-    staged = stage_measurements(upsert_analysis_results_job(spark, folder), t.lookup)
+    target = work_dir(spark, "specimen_profiles")
+    stage_measurements(upsert_analysis_results_job(spark, folder), t.lookup).write.parquet(f"{target}/staged")
+    staged = spark.read.parquet(f"{target}/staged")
     return effects.specimen_profiles(converted_measurements(staged, t.factors), staged.where(F.col("substance_group") == BIOLOGICAL_GROUP))
 
 

@@ -21,35 +21,34 @@ def lead(value: str, group: WindowSpec) -> Column:
     return 2 * (F.rank().over(ordered) - 1) + peers - F.count(F.lit(1)).over(group)
 
 
-def only_value(name: str) -> Column:
-    """The one value that a group's rows have in a column; NULL when there are several or none."""
-    return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+def only_value(least: str, greatest: str) -> Column:
+    """The one value between a group's least and greatest; NULL when there are several or none."""
+    return F.when(F.min(least) == F.max(greatest), F.min(least))
 
 
 def specimen_profiles(rows: DataFrame, biological: DataFrame) -> DataFrame:
     """One row per specimen with its contaminants and biological measures.
 
     Lists have an entry for each substance, organ and unit, so their length does
-    not grow with the number of measurements.
+    not grow with the number of measurements.  A median is over one specimen's values
+    of one substance, which are few.
     """
     rows = rows.where(F.col("specimen_ID").isNotNull() & F.col("unit").isNotNull() & ~F.isnan("value"))
-    keys = ["specimen_ID", "contaminant", "organ", "unit"]
-    medians = group_median(rows, keys, "value", "value").withColumn("is_censored", F.lit(None).cast("boolean"))
-    flags = rows.groupBy(*keys).agg(F.lit(None).cast("double").alias("value"), F.max("is_censored").alias("is_censored"))
-    both = medians.unionByName(flags).groupBy(*keys).agg(F.max("value").alias("value"), F.max("is_censored").alias("is_censored"))
-    contaminants = both.groupBy("specimen_ID").agg(
-        F.sort_array(F.collect_list(F.struct("contaminant", "organ", "unit", "value", "is_censored"))).alias("contaminants")
+    facts = ["station_code_SGU", "date", "species_EN", "sex"]
+    ends = [end(name).alias(f"{end.__name__}_{name}") for name in facts for end in (F.min, F.max)]
+    levels = rows.groupBy("specimen_ID", "contaminant", "organ", "unit").agg(
+        F.median("value").alias("value"), F.max("is_censored").alias("is_censored"), *ends
+    )
+    specimens = levels.groupBy("specimen_ID").agg(
+        *[only_value(f"min_{name}", f"max_{name}").alias(name) for name in facts],
+        F.sort_array(F.collect_list(F.struct("contaminant", "organ", "unit", "value", "is_censored"))).alias("contaminants"),
     )
-    measures = group_median(biological.where(F.col("specimen_ID").isNotNull()), ["specimen_ID", "contaminant"], "value", "value")
+    measures = biological.where(F.col("specimen_ID").isNotNull()).groupBy("specimen_ID", "contaminant").agg(F.median("value").alias("value"))
     biology = measures.groupBy("specimen_ID").agg(
         F.sort_array(F.collect_list(F.struct(F.col("contaminant").alias("name"), "value"))).alias("biology")
     )
-    facts = ["station_code_SGU", "date", "species_EN", "sex"]
-    specimens = rows.groupBy("specimen_ID").agg(*[only_value(name) for name in facts])
-    return (
-        specimens.join(contaminants, "specimen_ID")
-        .join(biology, "specimen_ID", "left")
-        .select("specimen_ID", *facts, F.coalesce("biology", F.array().cast(biology.schema["biology"].dataType)).alias("biology"), "contaminants")
+    return specimens.join(biology, "specimen_ID", "left").select(
+        "specimen_ID", *facts, F.coalesce("biology", F.array().cast(biology.schema["biology"].dataType)).alias("biology"), "contaminants"
     )
 
 

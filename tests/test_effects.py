@@ -13,6 +13,7 @@ from coastharm.functions.normal import log_cdf_and_ratio
 from coastharm.jobs import effects
 from coastharm.jobs.effects_sql import COASTWIDE_TREND_SQL
 from coastharm.operators.censored import censored_levels
+from coastharm.operators.effects import specimen_profiles
 from oracle import assert_same
 
 
@@ -77,3 +78,15 @@ def test_censored_levels_of_all_series(spark, sf001):
         keys[r[:5]] += 1
         assert 0 < r.geometric_mean < math.inf and 1 < r.geometric_sd < math.inf and r.n - r.censored >= 2
     assert rows and set(keys.values()) == {1} and any(r.censored for r in rows)
+
+
+def test_profiles_read_each_table_once(spark):
+    columns = "specimen_ID string, station_code_SGU string, date date, species_EN string, sex string, contaminant string, organ string, unit string, value double, is_censored boolean"
+    rows = [("a", "s", None, "perch", sex, "Hg", "liver", "ng", value, flag) for sex, value, flag in (("f", 1.0, False), ("m", 4.0, None), (None, 2.0, True), ("f", 3.0, False))]
+    table = spark.createDataFrame(rows, columns)
+    found = specimen_profiles(table, table.select("specimen_ID", "contaminant", "value"))
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Scan ExistingRDD") == 2
+    (profile,) = found.collect()
+    assert (profile.station_code_SGU, profile.date, profile.species_EN, profile.sex) == ("s", None, "perch", None)
+    assert [tuple(x) for x in profile.contaminants] == [("Hg", "liver", "ng", 2.5, True)]
+    assert [tuple(x) for x in profile.biology] == [("Hg", 2.5)]
