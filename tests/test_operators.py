@@ -342,3 +342,14 @@ def test_fat_imputation_beats_the_overall_mean_on_held_out_samples(spark):
     model_error = sum(abs(got[s].fat_percentage - t) for s, t in truth.items()) / len(truth)
     baseline_error = sum(abs(overall - t) for t in truth.values()) / len(truth)
     assert model_error < 0.5 < baseline_error
+
+
+def before_shuffle(rows) -> str:
+    """What the plan does to rows before their last shuffle."""
+    return rows._jdf.queryExecution().sparkPlan().toString().split("Exchange", 1)[1]
+
+
+def test_repeats_are_dropped_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, "2024-01-01", math.nan), (1, "2024-01-01", math.nan), (1, "2024-01-02", 2.0), (2, None, None)], "feature_id long, fetched_at string, v double")
+    distinct = quality.drop_repeated_results(rows)
+    assert "Aggregate" not in before_shuffle(distinct) and distinct.count() == 3
