@@ -353,3 +353,9 @@ def test_repeats_are_dropped_after_the_shuffle(spark):
     rows = spark.createDataFrame([(1, "2024-01-01", math.nan), (1, "2024-01-01", math.nan), (1, "2024-01-02", 2.0), (2, None, None)], "feature_id long, fetched_at string, v double")
     distinct = quality.drop_repeated_results(rows)
     assert "Aggregate" not in before_shuffle(distinct) and distinct.count() == 3
+
+
+def test_the_latest_is_picked_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, "2024-01-01", math.nan), (1, "2024-01-01", math.nan), (1, "2024-01-02", 2.0), (2, None, None)], "feature_id long, fetched_at string, v double")
+    latest = quality.latest_per_key(rows)
+    assert "Aggregate" not in before_shuffle(latest) and sorted(r.feature_id for r in latest.collect()) == [1, 2]
