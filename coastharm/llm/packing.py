@@ -37,8 +37,14 @@ def load_encoding(ranks_path: str):
 
 
 def packed_ids(ids: np.ndarray) -> bytes:
-    """Token ids as compressed bytes: they are shuffled twice on their way into sequences."""
-    return pa.compress(ids.tobytes(), "zstd", asbytes=True)
+    """Token ids as their width in bytes and compressed bytes: they are shuffled twice on their way into sequences."""
+    width = 2 if ids.max(initial=0) < 2**16 else 4
+    return bytes([width]) + pa.compress(ids.astype(f"<u{width}").tobytes(), "zstd", asbytes=True)
+
+
+def plain_ids(packed: bytes, length: int) -> np.ndarray:
+    """The ``length`` token ids of ``packed_ids``."""
+    return np.frombuffer(pa.decompress(packed[1:], packed[0] * length, "zstd", asbytes=True), f"<u{packed[0]}")
 
 
 def unpack_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +53,7 @@ def unpack_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for begin in range(0, len(batch), 256):
             part = batch.slice(begin, 256)
             rows = part["held"].to_pylist()
-            ids = [np.frombuffer(pa.decompress(x["ids"], 4 * x["length"], "zstd", asbytes=True), "<u4") for row in rows for x in row]
+            ids = [plain_ids(x["ids"], x["length"]) for row in rows for x in row]
             ends = np.cumsum([0, *(sum(x["length"] for x in row) for row in rows)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
             pieces = [[{name: x[name] for name in ("doc_id", "piece", "start", "length")} for x in row] for row in rows]

@@ -6,6 +6,7 @@ import os
 import random
 
 import corpus_pipeline
+import numpy as np
 import pytest
 
 from coastharm.llm import packing
@@ -62,3 +63,9 @@ def test_an_empty_table_goes_through(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         docs = spark.createDataFrame(stage(spark, docs, folder).collect(), stage(spark, docs, folder).schema)
         assert docs.count() == 0
+
+
+def test_packed_ids_come_back_whole():
+    for ids in ([], [0], [65535, 1, 7], [65536, 3]):
+        packed = packing.packed_ids(np.array(ids, dtype="<u4"))
+        assert packing.plain_ids(packed, len(ids)).tolist() == ids
