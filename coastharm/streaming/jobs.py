@@ -30,6 +30,7 @@ from coastharm.operators.filters import DEFAULT_SCOPE, DRY_WEIGHT_CODE, FAT_CODE
 from coastharm.operators.reshape import unpivot_factors
 from coastharm.plans import long as long_plan
 from coastharm.schemas import DEFAULT_TARGET
+from coastharm.session import setting
 from coastharm.sources import pages as P
 from coastharm.sources.versions import KeyedTable, commit, current_part, new_part
 from coastharm.streaming.sinks import latest_by_batch, read_batches, write_batch
@@ -51,6 +52,9 @@ def _start(stream, checkpoint: str, trigger: dict | None, name: str) -> Streamin
 # --- fetch counts ----------------------------------------------------------
 
 FETCH_COUNT_KEYS = ["fetch_day", "sampling_year"]
+#: Parts of the state, at most.  It has one small row per day and year, however many rows arrive,
+#: and every part costs each micro-batch a task, a state file and an output file.
+STATE_PARTS = 8
 
 
 def fetch_counts_stream(rows: DataFrame) -> DataFrame:
@@ -70,7 +74,10 @@ def start_fetch_counts(
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink, "updates", batch_id)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger, "fetch_counts")
+    # The query keeps the number of shuffle partitions that it first started with.
+    partitions = "spark.sql.shuffle.partitions"
+    with setting(spark, partitions, min(STATE_PARTS, int(spark.conf.get(partitions)))):
+        return _start(counts.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger, "fetch_counts")
 
 
 def read_fetch_counts(spark: SparkSession, sink: str) -> DataFrame:

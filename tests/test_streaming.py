@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from coastharm.operators.quality import latest_per_key
-from coastharm.session import work_dir
+from coastharm.session import local_path, setting, work_dir
 from coastharm.streaming import jobs as S
 from oracle import norm
 
@@ -52,3 +53,17 @@ def test_fetch_count_stream_counts_late_rows(spark):
         (dt.date(2024, 1, 8), 2019): 2, (dt.date(2024, 1, 8), None): 2,
         (dt.date(2024, 2, 17), 2019): 1, (dt.date(2024, 1, 5), 2019): 1,
     }
+
+
+def test_fetch_counts_keep_few_state_parts(spark):
+    root = work_dir(spark, "test_state_parts")
+    first, _ = rows_in_deliveries()
+    deliver(spark, first, f"{root}/src/d=1")
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    with setting(spark, partitions, 40):
+        S.start_fetch_counts(spark, f"{root}/src", spark.createDataFrame([], SCHEMA).schema, f"{root}/sink", f"{root}/ck").awaitTermination()
+        assert spark.conf.get(partitions) == "40"
+    assert spark.conf.get(partitions) == before
+    parts = [name for name in os.listdir(local_path(f"{root}/ck/state/0")) if name.isdigit()]
+    assert len(parts) == S.STATE_PARTS
