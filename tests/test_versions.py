@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 from coastharm.jobs.exports import harmonize_long_job, harmonize_wide_job
+from coastharm.jobs.reports import release_changes_job
 from coastharm.jobs.workbooks import sink_workbooks_job
 from coastharm.operators.quality import latest_per_key
 from coastharm.operators.releases import release_changes
@@ -59,6 +60,19 @@ def test_a_merge_leaves_picking_versions_to_the_reader(spark, monkeypatch):
     assert rows_of(table) == [(1, 3.0)] and len(picked) == 1
 
 
+def test_two_states_are_read_at_once(spark):
+    table = KeyedTable(spark, work_dir(spark, "both"), spark.createDataFrame([], SCHEMA).schema)
+    table.merge(spark.createDataFrame([(1, DAY[1], 1.0), (2, DAY[5], 2.0), (3, DAY[1], 3.0), (4, DAY[1], -4.0), (6, DAY[1], 6.0)], SCHEMA), "a")
+    table.merge(spark.createDataFrame([(1, DAY[4], 1.5), (1, DAY[4], 1.5), (2, DAY[2], 9.0), (3, DAY[2], -3.0), (4, DAY[0], 4.0), (5, DAY[0], 5.0)], SCHEMA), "b")
+    found = table.read_both(1, lambda rows: rows.where("v > 0")).selectExpr("feature_id", "old.v", "new.v")
+    assert sorted(map(tuple, found.collect())) == [(1, 1.0, 1.5), (2, 2.0, 2.0), (3, 3.0, None), (5, None, 5.0), (6, 6.0, 6.0)]
+
+
+def test_releases_are_compared_in_one_shuffle(spark, sf0001):
+    plan = release_changes_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(feature_id") == 1
+
+
 def test_release_changes_name_what_differs(spark):
     schema = "feature_id long, fetched_at timestamp, matvardetal double, enhet string, contaminant string"
     nan = math.nan
