@@ -158,15 +158,16 @@ def start_harmonize_long(
 
     Each micro-batch lands three things, all proportional to the batch:
     its staged rows, its covariate partial sums per sample, and its
-    in-scope grid positions.  Sums and counts add up across batches and
-    positions are de-duplicated when read, so late rows revise covariates
-    and station positions of rows that arrived earlier.
+    in-scope grid positions.  Only rows in scope are held in memory for the
+    three.  Sums and counts add up across batches and positions are
+    de-duplicated when read, so late rows revise covariates and station
+    positions of rows that arrived earlier.
     """
     rows = _reader(spark, source, schema, max_files_per_trigger)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        staged = long_plan.stage_measurements(batch, lookup, scope)
+        scoped = filter_scope(batch, scope).persist()
+        staged = long_plan.stage_measurements(scoped, lookup, scope)
         write_batch(staged, sink, "staged", batch_id)
         cov = staged.where(F.col("contaminant_code_SGU").isin(FAT_CODE, DRY_WEIGHT_CODE))
         is_fat = F.col("contaminant_code_SGU") == FAT_CODE
@@ -178,13 +179,12 @@ def start_harmonize_long(
         )
         write_batch(parts, sink, "covariates", batch_id)
         pts = (
-            filter_scope(batch, scope)
-            .where(F.col("e").isNotNull() & F.col("n").isNotNull())
+            scoped.where(F.col("e").isNotNull() & F.col("n").isNotNull())
             .select(F.col("provplatsnamn").alias("station_name"), "e", "n")
             .distinct()
         )
         write_batch(pts, sink, "points", batch_id)
-        batch.unpersist()
+        scoped.unpersist()
 
     return _start(rows.writeStream.foreachBatch(emit), checkpoint, trigger, "harmonize_long")
 

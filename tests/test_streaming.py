@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from coastharm.jobs.tables import Tables
+from coastharm.operators.filters import filter_scope
 from coastharm.operators.quality import latest_per_key
 from coastharm.session import local_path, setting, work_dir
 from coastharm.streaming import jobs as S
@@ -67,3 +69,14 @@ def test_fetch_counts_keep_few_state_parts(spark):
     assert spark.conf.get(partitions) == before
     parts = [name for name in os.listdir(local_path(f"{root}/ck/state/0")) if name.isdigit()]
     assert len(parts) == S.STATE_PARTS
+
+
+def test_harmonizing_stream_holds_only_rows_in_scope(spark, sf0001, monkeypatch):
+    root, tables, held = work_dir(spark, "test_held_rows"), Tables(spark, sf0001), []
+    kind = type(tables.features)
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda rows, *level: held.append(rows.count()) or persist(rows, *level))
+    features = tables.features
+    features.write.parquet(f"{root}/src/d=1")
+    S.start_harmonize_long(spark, f"{root}/src", features.schema, tables.lookup, f"{root}/sink", f"{root}/ck").awaitTermination()
+    assert held == [filter_scope(features).count()] and held[0] < features.count()
