@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from coastharm.llm import packing
-from coastharm.session import work_dir
+from coastharm.session import local_path, work_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -58,6 +58,14 @@ def test_documents_reach_the_sequences_whole(spark, folder):
     assert not [text for _, text in found if "ann.lee7" in text or "555-123" in text]
 
 
+def test_quality_rules_write_no_copy_of_the_documents(spark, folder):
+    work = os.path.dirname(local_path(work_dir(spark, "any")))
+    before = set(os.listdir(work))
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.keep_good_text(spark, documents, folder).count() > 50
+    assert not [name for name in set(os.listdir(work)) - before if not name.startswith("pyfiles")]
+
+
 def test_an_empty_table_goes_through(spark, folder):
     docs = spark.createDataFrame([], DOCUMENTS)
     for _, stage in corpus_pipeline.STAGES:
